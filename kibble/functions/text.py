@@ -50,7 +50,8 @@ def classify_keywords(
     hits = F.regexp_extract_all(F.lower(col), F.lit(pattern), 1)
     best = F.array_min(F.transform(hits, lambda h: F.element_at(rank_map, h)))
     names = F.array(*[F.lit(name) for name, _ in taxonomy])
-    return F.coalesce(F.element_at(names, best + 1), F.lit(default))
+    # No hit leaves ``best`` NULL; test it explicitly rather than indexing with NULL.
+    return F.when(best.isNull(), F.lit(default)).otherwise(F.element_at(names, best + 1))
 
 
 def clean_price(text: Column | str) -> Column:
@@ -62,3 +63,20 @@ def clean_price(text: Column | str) -> Column:
 def trimmed_is_blank(col: Column) -> Column:
     """True for NULL or text made only of white space."""
     return col.isNull() | (F.regexp_replace(col, r"^\s+", "") == F.lit(""))
+
+
+def taxonomy_case_sql(column: str, taxonomy: Sequence[tuple[str, Sequence[str]]] = TAXONOMY,
+                      default: str = DEFAULT_CATEGORY) -> str:
+    """The taxonomy rule as a SQL ``CASE`` for engines with RE2 regular expressions (no
+    lookarounds): a keyword must be preceded by the start or a non-word character and
+    followed by the end or a non-word character."""
+    edge = r"[^\p{L}\p{N}_]"
+    whens = []
+    for name, words in taxonomy:
+        alt = "|".join(_java_quote(w.lower()) for w in words)
+        pattern = f"(^|{edge})({alt})({edge}|$)"
+        whens.append(f"WHEN regexp_matches(lower({column}), '{pattern}') THEN '{name}'")
+    return "CASE " + " ".join(whens) + f" ELSE '{default}' END"
+
+
+PRICE_SQL = "TRY_CAST(regexp_replace({col}, '[^0-9.]', '', 'g') AS DOUBLE)"

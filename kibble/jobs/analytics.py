@@ -181,3 +181,97 @@ def count_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Statements of the results above in DuckDB SQL, over the tables as views.
+HOURLY_ORDER_PROFILE_SQL = """
+WITH c AS (
+  SELECT CASE WHEN isodow(datetime) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_kind,
+         hour(datetime)::INT AS hour, count(*) AS orders
+  FROM order_export WHERE datetime IS NOT NULL GROUP BY 1, 2)
+SELECT day_kind, hour, orders, orders / sum(orders) OVER (PARTITION BY day_kind) AS share FROM c"""
+
+COUNTRY_POOL_SHARES_SQL = """
+SELECT country, count(*) AS orders,
+  avg(CASE WHEN product_category IN ('gift', 'toys', 'accessories') THEN 1.0 ELSE 0.0 END) AS canada_share,
+  avg(CASE WHEN product_category IN ('grooming', 'fish', 'treats') THEN 1.0 ELSE 0.0 END) AS mexico_share,
+  avg(CASE WHEN product_category IN ('food', 'treats', 'health') THEN 1.0 ELSE 0.0 END) AS favourite_share
+FROM order_export GROUP BY country"""
+
+RECURRING_ORDER_CHAINS_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, product_id, CAST(datetime AS DATE) AS d
+           FROM order_export WHERE product_id IS NOT NULL AND datetime IS NOT NULL),
+s AS (SELECT *, (d - DATE '1970-01-01') AS n FROM d),
+g AS (SELECT *, n % 14 AS res,
+             n // 14 - row_number() OVER (PARTITION BY customer_id, product_id, n % 14 ORDER BY n) AS island
+      FROM s)
+SELECT customer_id, product_id, min(d) AS first_date, max(d) AS last_date, count(*)::INT AS orders
+FROM g GROUP BY customer_id, product_id, res, island HAVING count(*) >= 2"""
+
+ORDERS_PER_CUSTOMER_HISTOGRAM_SQL = """
+SELECT k AS orders_per_customer, count(*) AS customers
+FROM (SELECT customer_id, count(DISTINCT order_id) AS k FROM order_export GROUP BY customer_id)
+GROUP BY k"""
+
+TOP_PRODUCTS_BY_ORDERS_SQL = """
+SELECT row_number() OVER (ORDER BY orders DESC, product_id)::INT AS rank, product_id, orders,
+       orders / (SELECT count(*) FROM order_export) AS share
+FROM (SELECT product_id, count(*) AS orders FROM order_export WHERE product_id IS NOT NULL GROUP BY product_id)
+ORDER BY orders DESC, product_id LIMIT 10"""
+
+PROFILE_ORDER_EXPORT_SQL = """
+WITH o AS (SELECT *,
+    (country IS NOT NULL AND country NOT IN ('USA', 'Canada', 'Australia', 'United Kingdom', 'Mexico')) AS f_country,
+    coalesce(qty < 1 OR qty > 5, false) AS f_qty,
+    coalesce(product_category = '', false) AS f_category,
+    coalesce(payment_type = '', false) AS f_payment FROM order_export),
+n AS (SELECT count(*) AS rows, count(*) FILTER (WHERE payment_txn_success = 'N') AS failed,
+             count(*) FILTER (WHERE qty BETWEEN 1 AND 5) AS qty_rows FROM o)
+SELECT 'payment:' || payment_type AS measure, count(*) / any_value(n.rows) AS value
+FROM o, n WHERE payment_type <> '' GROUP BY payment_type
+UNION ALL SELECT 'failed', n.failed / n.rows FROM n WHERE n.rows > 0 AND n.failed > 0
+UNION ALL SELECT 'reason:' || failure_reason, count(*) / any_value(n.failed)
+FROM o, n WHERE payment_txn_success = 'N' AND failure_reason <> '' GROUP BY failure_reason
+UNION ALL SELECT 'qty:' || qty, count(*) / any_value(n.qty_rows) FROM o, n WHERE qty BETWEEN 1 AND 5 GROUP BY qty
+UNION ALL SELECT 'fault:country', count(*) FILTER (WHERE f_country) / count(*) FROM o HAVING count(*) FILTER (WHERE f_country) > 0
+UNION ALL SELECT 'fault:qty', count(*) FILTER (WHERE f_qty) / count(*) FROM o HAVING count(*) FILTER (WHERE f_qty) > 0
+UNION ALL SELECT 'fault:category', count(*) FILTER (WHERE f_category) / count(*) FROM o HAVING count(*) FILTER (WHERE f_category) > 0
+UNION ALL SELECT 'fault:payment', count(*) FILTER (WHERE f_payment) / count(*) FROM o HAVING count(*) FILTER (WHERE f_payment) > 0
+UNION ALL SELECT 'fault:any', count(*) FILTER (WHERE f_country OR f_qty OR f_category OR f_payment) / count(*) FROM o
+HAVING count(*) FILTER (WHERE f_country OR f_qty OR f_category OR f_payment) > 0"""
+
+CUSTOMERS_FROM_ORDERS_SQL = """
+WITH o AS (SELECT *, CASE lower(country) WHEN 'usa' THEN 'USA' WHEN 'canada' THEN 'Canada'
+             WHEN 'australia' THEN 'Australia' WHEN 'united kingdom' THEN 'United Kingdom'
+             WHEN 'mexico' THEN 'Mexico' ELSE country END AS canon FROM order_export),
+nm AS (SELECT customer_id, customer_name AS v, count(*) AS n FROM o GROUP BY ALL),
+ct AS (SELECT customer_id, city AS v, count(*) AS n FROM o GROUP BY ALL),
+co AS (SELECT customer_id, canon AS v, count(*) AS n FROM o GROUP BY ALL),
+pick_nm AS (SELECT customer_id, arg_min(v, (v IS NULL, -n, v)) AS v FROM nm GROUP BY customer_id),
+pick_ct AS (SELECT customer_id, arg_min(v, (v IS NULL, -n, v)) AS v FROM ct GROUP BY customer_id),
+pick_co AS (SELECT customer_id, arg_min(v, (v IS NULL, -n, v)) AS v FROM co GROUP BY customer_id)
+SELECT c.customer_id, pick_nm.v AS customer_name, pick_ct.v AS city, pick_co.v AS country, c.orders
+FROM (SELECT customer_id, count(DISTINCT order_id) AS orders FROM o GROUP BY customer_id) c
+JOIN pick_nm USING (customer_id) JOIN pick_ct USING (customer_id) JOIN pick_co USING (customer_id)"""
+
+MARKDOWN_EFFECT_BY_MONTH_SQL = """
+WITH p AS (SELECT sku, scraped_at, TRY_CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) AS v
+           FROM catalog_scrape WHERE sku IS NOT NULL),
+f AS (SELECT sku, min(scraped_at) AS t FROM p GROUP BY sku),
+r AS (SELECT p.sku, min(p.v) AS ref FROM p JOIN f ON p.sku = f.sku AND p.scraped_at = f.t GROUP BY p.sku)
+SELECT month(o.datetime)::INT AS month, count(*) AS orders, avg(o.price / r.ref) AS mean_ratio
+FROM order_export o JOIN r ON o.product_id = r.sku
+WHERE o.price IS NOT NULL AND r.ref > 0 GROUP BY 1"""
+
+APPROX_HOT_PRODUCTS_SQL = """
+SELECT product_id, count(*) / (SELECT count(*) FROM order_export) AS share_estimate
+FROM order_export WHERE product_id IS NOT NULL GROUP BY product_id
+HAVING count(*) / (SELECT count(*) FROM order_export) >= 0.01"""
+
+COUNT_TABLE_ROWS_SQL = """
+SELECT 'catalog_scrape' AS table_name, count(*) AS row_count FROM catalog_scrape
+UNION ALL SELECT 'us_cities', count(*) FROM us_cities
+UNION ALL SELECT 'ca_cities', count(*) FROM ca_cities
+UNION ALL SELECT 'world_cities', count(*) FROM world_cities
+UNION ALL SELECT 'person_names', count(*) FROM person_names
+UNION ALL SELECT 'order_export', count(*) FROM order_export"""

@@ -102,3 +102,7 @@ def export_orders_csv(spark: SparkSession, base_dir: str, out_path: str | None =
     path = out_path or scratch_path(spark, "orders_csv")
     csv_io.write_csv(read_table(spark, base_dir, "order_export"), path, single_file=single_file)
     return csv_io.read_csv_typed(spark, path, ORDER_SCHEMA)
+
+
+# The exported table read back, in DuckDB SQL over the tables as views.
+EXPORT_ORDERS_CSV_SQL = "SELECT * FROM order_export"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kibble.functions.text import PRICE_SQL, taxonomy_case_sql
 from kibble.plans import catalog as plans
 from kibble.session import materialize, scratch_path
 from kibble.sources.tables import read_table
@@ -65,3 +66,40 @@ def validate_catalog_rows(spark: SparkSession, base_dir: str, quarantine_path: s
                "sku_invalid", "price_unreadable").write.mode("overwrite").parquet(path)
     return checked.select("sku", "scraped_at", "sku_invalid", "price_unreadable",
                           "breadcrumb_missing", "repeated_sku")
+
+
+# Statements of the results above in DuckDB SQL, over the tables as views.
+_CATEGORY = taxonomy_case_sql("breadcrumb")
+_PRICE = PRICE_SQL.format(col="price")
+
+CLASSIFY_CATALOG_CATEGORIES_SQL = f"SELECT sku, breadcrumb, {_CATEGORY} AS product_category FROM catalog_scrape"
+
+CLEAN_CATALOG_PRICES_SQL = f"SELECT sku, price, {_PRICE} AS price_value FROM catalog_scrape"
+
+CONFORM_CATALOG_COLUMNS_SQL = f"""
+SELECT name AS product_name, price, sku AS product_id, breadcrumb AS product_category,
+       '{SITE}' AS ecommerce_website_name
+FROM catalog_scrape"""
+
+BUILD_PRODUCTS_SQL = f"""
+SELECT name AS product_name, price, sku AS product_id, {_CATEGORY} AS product_category
+FROM catalog_scrape"""
+
+PRODUCT_POOLS_SQL = f"""
+WITH c AS (SELECT sku, {_CATEGORY} AS cat FROM catalog_scrape WHERE sku IS NOT NULL),
+m AS (
+  SELECT 'all' AS pool, sku FROM c
+  UNION SELECT 'favourites', sku FROM c WHERE cat IN ('food', 'treats', 'health')
+  UNION SELECT 'canada', sku FROM c WHERE cat IN ('gift', 'toys', 'accessories')
+  UNION SELECT 'mexico', sku FROM c WHERE cat IN ('grooming', 'fish', 'treats'))
+SELECT pool, sku AS product_id, count(*) OVER (PARTITION BY pool) AS pool_size FROM m"""
+
+VALIDATE_CATALOG_ROWS_SQL = f"""
+SELECT c.sku, c.scraped_at,
+       c.sku IS NULL OR c.sku = '' OR regexp_replace(c.sku, '[0-9]', '', 'g') <> '' AS sku_invalid,
+       {_PRICE} IS NULL AS price_unreadable,
+       c.breadcrumb IS NULL OR regexp_full_match(c.breadcrumb, '\\s*') AS breadcrumb_missing,
+       coalesce(n.k > 1, false) AS repeated_sku
+FROM catalog_scrape c
+LEFT JOIN (SELECT sku, count(*) AS k FROM catalog_scrape WHERE sku IS NOT NULL GROUP BY sku) n
+  ON c.sku = n.sku"""

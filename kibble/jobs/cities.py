@@ -53,3 +53,19 @@ def filter_ontario_postal(spark: SparkSession, base_dir: str,
 def build_locations_from_tables(spark: SparkSession, base_dir: str, cfg: LocationConfig = LocationConfig()) -> DataFrame:
     """The location table from the three city tables."""
     return plans.build_locations(*_sources(spark, base_dir), cfg)
+
+
+# Statements of the results above in DuckDB SQL, over the tables as views. Doubles are
+# truncated toward zero before the integer cast, as Spark's cast does.
+UNION_CITY_SOURCES_SQL = """
+SELECT city_ascii AS city, TRY_CAST(population AS INTEGER) AS population, 'USA' AS country FROM us_cities
+UNION ALL
+SELECT city_ascii, TRY_CAST(population AS INTEGER), 'Canada' FROM ca_cities
+UNION ALL
+SELECT city_ascii, TRY_CAST(trunc(population) AS INTEGER), country FROM world_cities"""
+
+FILTER_TARGET_COUNTRIES_SQL = """
+SELECT * FROM world_cities WHERE country IN ('Australia', 'United Kingdom', 'Mexico')"""
+
+FILTER_ONTARIO_POSTAL_SQL = """
+SELECT * FROM ca_cities WHERE substring(postal, 1, 1) IN ('L', 'M', 'K', 'N')"""

@@ -268,3 +268,79 @@ def order_fault_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """All order columns plus the four fault flags."""
     flags = fault_flags()
     return _orders(spark, base_dir).withColumns({f"{k}_fault": v for k, v in flags.items()})
+
+
+# Statements of the results above in DuckDB SQL, over the tables as views.
+_ORDER_COLS = ", ".join(ORDER_COLUMNS)
+_FLAGS = """
+  (country IS NOT NULL AND country NOT IN ('USA', 'Canada', 'Australia', 'United Kingdom', 'Mexico')) AS country_fault,
+  coalesce(qty < 1 OR qty > 5, false) AS qty_fault,
+  coalesce(product_category = '', false) AS category_fault,
+  coalesce(payment_type = '', false) AS payment_fault"""
+_FAULT_COUNT = ("((country IS NOT NULL AND country NOT IN ('USA', 'Canada', 'Australia', 'United Kingdom', "
+                "'Mexico'))::INT + coalesce(qty < 1 OR qty > 5, false)::INT + "
+                "coalesce(product_category = '', false)::INT + coalesce(payment_type = '', false)::INT)")
+
+MARKDOWN_Q4_PRICES_SQL = f"""
+SELECT {_ORDER_COLS.replace('price,', 'CASE WHEN month(datetime) IN (10, 11, 12) THEN price * 0.75 ELSE price END AS price,')}
+FROM order_export"""
+
+EXCEPT_DELIVERED_ORDERS_SQL = """
+SELECT * FROM order_export EXCEPT SELECT * FROM order_export WHERE year(datetime) = 2024"""
+
+ORDERS_UNTIL_CUTOFF_SQL = "SELECT * FROM order_export WHERE datetime <= TIMESTAMP '2024-12-31 00:00:00'"
+
+LOOKUP_ORDER_PRODUCTS_SQL = """
+SELECT o.order_id, o.customer_id, o.product_id, c.name AS catalog_name, c.price AS catalog_price
+FROM order_export o LEFT JOIN catalog_scrape c ON o.product_id = c.sku"""
+
+EXPAND_FORTNIGHTLY_REPEATS_SQL = """
+SELECT order_id, i::INT AS occurrence, datetime + to_days(CAST(14 * i AS INTEGER)) AS datetime
+FROM order_export, range(0, 5) AS r(i)
+WHERE datetime + to_days(CAST(14 * i AS INTEGER)) <= TIMESTAMP '2024-12-31 00:00:00'"""
+
+EXPAND_REPEATS_UNTIL_END_SQL = """
+WITH n AS (
+  SELECT order_id, datetime,
+         CAST(floor(date_diff('second', datetime, TIMESTAMP '2024-12-31 00:00:00') / 1209600.0) AS BIGINT) + 1 AS k
+  FROM order_export WHERE datetime <= TIMESTAMP '2024-12-31 00:00:00')
+SELECT order_id, i::INT AS occurrence, datetime + to_days(CAST(14 * i AS INTEGER)) AS datetime
+FROM n, LATERAL (SELECT unnest(range(0, n.k)) AS i)"""
+
+DETECT_ORDER_FAULTS_SQL = f"""
+SELECT order_id, {_FLAGS}, {_FAULT_COUNT} AS fault_count FROM order_export"""
+
+QUARANTINE_FAULTY_ORDERS_SQL = f"SELECT * FROM order_export WHERE {_FAULT_COUNT} = 0"
+
+DEDUP_ORDER_EXPORT_SQL = f"""
+SELECT {_ORDER_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY {_FAULT_COUNT}, {', '.join(c + ' ASC NULLS FIRST' for c in ORDER_COLUMNS)}) AS rn
+  FROM order_export)
+WHERE rn = 1"""
+
+CHECK_ORDER_INTEGRITY_SQL = """
+WITH o AS (SELECT * FROM order_export),
+skus AS (SELECT DISTINCT sku FROM catalog_scrape WHERE sku IS NOT NULL),
+prev AS (SELECT datetime, max(datetime) OVER (ORDER BY order_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+         FROM o WHERE order_id IS NOT NULL)
+SELECT 'repeated_order_id' AS rule, (SELECT count(*) - count(DISTINCT order_id) FROM o) AS violations
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM o) - (SELECT count(*) FROM (SELECT DISTINCT * FROM o))
+UNION ALL SELECT 'repeated_txn_id', (SELECT count(*) - count(DISTINCT payment_txn_id) FROM o)
+UNION ALL SELECT 'reason_mismatch', (SELECT count(*) FROM o WHERE coalesce(payment_txn_success NOT IN ('Y', 'N'), true)
+   OR (payment_txn_success = 'Y' AND coalesce(failure_reason <> '', false))
+   OR (payment_txn_success = 'N' AND coalesce(failure_reason = '', true)))
+UNION ALL SELECT 'out_of_span', (SELECT count(*) FROM o WHERE datetime < TIMESTAMP '2022-01-01 00:00:00'
+   OR datetime > TIMESTAMP '2024-12-31 00:00:00')
+UNION ALL SELECT 'late_row', (SELECT count(*) FROM prev WHERE m > datetime)
+UNION ALL SELECT 'unknown_product', (SELECT count(*) FROM o LEFT JOIN skus ON o.product_id = skus.sku WHERE skus.sku IS NULL)
+UNION ALL SELECT 'null_price', (SELECT count(*) FROM o WHERE price IS NULL)"""
+
+RECONCILE_ORDERS_TO_CATALOG_SQL = """
+SELECT o.order_id, o.product_id,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM catalog_scrape c WHERE c.sku = o.product_id) THEN 'unknown_sku'
+       WHEN NOT EXISTS (SELECT 1 FROM catalog_scrape c WHERE c.sku = o.product_id AND c.name = o.product_name)
+       THEN 'name_mismatch'
+       ELSE 'ok' END AS status
+FROM order_export o"""

@@ -93,7 +93,7 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
     sku = F.col("sku")
     return x.select(
         "sku", "scraped_at",
-        (sku.isNull() | ~sku.rlike(r"^[0-9]+$")).alias("sku_invalid"),
+        (sku.isNull() | (sku == "") | (F.regexp_replace(sku, "[0-9]", "") != "")).alias("sku_invalid"),
         clean_price("price").isNull().alias("price_unreadable"),
         trimmed_is_blank(F.col("breadcrumb")).alias("breadcrumb_missing"),
         F.coalesce(F.col("_scrapes") > 1, F.lit(False)).alias("repeated_sku"),

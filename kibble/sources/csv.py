@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _QUOTING = {"quote": '"', "escape": '"'}
+# On read, an unquoted empty field is NULL and a quoted empty field is the empty string:
+# the NULL marker is a character that never occurs alone in the shop's text.
+_READ_NULLS = {"nullValue": "\u0000"}
+# On write, spaces at either end of a field are kept.
+_WRITE_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv_multiline(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A headed CSV whose quoted fields may span lines; every column is text unless a
     schema says otherwise. No type inference."""
-    reader = spark.read.options(header=True, multiLine=True, inferSchema=False, **_QUOTING)
+    reader = spark.read.options(header=True, multiLine=True, inferSchema=False, **_QUOTING, **_READ_NULLS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -26,7 +31,7 @@ def read_csv_multiline(spark: SparkSession, path: str, schema: T.StructType | No
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A headed CSV read with a declared schema, or with inferred types when none is given."""
-    reader = spark.read.options(header=True, **_QUOTING)
+    reader = spark.read.options(header=True, **_QUOTING, **_READ_NULLS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -37,16 +42,18 @@ def read_csv_headerless(
     """A CSV without header; its columns are named ``columns`` in order."""
     if schema is None:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    df = spark.read.options(header=False, **_QUOTING).schema(schema).csv(path)
+    df = spark.read.options(header=False, **_QUOTING, **_READ_NULLS).schema(schema).csv(path)
     return df.toDF(*columns)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = True) -> None:
-    """Write ``df`` as a CSV folder, replacing what is there. Timestamps carry no zone.
+    """Write ``df`` as a CSV folder, replacing what is there. Timestamps carry no zone;
+    NULL is written as an empty field and the empty string as ``""``.
 
     ``single_file`` funnels the data through one task; leave it off for large tables.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
-        .options(header=header, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]", **_QUOTING)
+        .options(header=header, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]", **_QUOTING,
+                 **_WRITE_SPACES)
         .csv(path))

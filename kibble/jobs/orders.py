@@ -21,7 +21,7 @@ from kibble.operators.relational import except_distinct, filter_until, lookup_jo
 from kibble.operators.sampling import resample_poisson, sample_fraction
 from kibble.plans.catalog import catalog_pools, latest_per_sku
 from kibble.plans.orders import add_order_attributes as order_attributes
-from kibble.session import checkpoint_root, scratch_path
+from kibble.session import materialize, scratch_path
 from kibble.sources.tables import ORDER_COLUMNS, read_table
 
 CFG = OrderConfig()
@@ -233,10 +233,9 @@ def late_rows(orders: DataFrame) -> DataFrame:
     per_id = x.groupBy("order_id").agg(F.max("datetime").alias("max_dt"), F.min("datetime").alias("min_dt"))
     ranged = (per_id.repartitionByRange(n, "order_id").sortWithinPartitions("order_id")
                     .withColumn("_pid", F.spark_partition_id()))
-    # Stored once so that the running maxima and the per-partition maxima see the same
+    # Written once so that the running maxima and the per-partition maxima see the same
     # partitions (range bounds come from a sample).
-    checkpoint_root(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, spark, "late_rows")
     w_in = Window.partitionBy("_pid").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_run", F.max("max_dt").over(w_in))
     part_max = ranged.groupBy("_pid").agg(F.max("max_dt").alias("_pmax"))

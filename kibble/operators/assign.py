@@ -16,6 +16,9 @@ from kibble.functions.draws import uniform, uniform_int, weighted_index, weighte
 from kibble.functions.timeparts import is_weekday, midnight, ntz, plus_seconds
 from kibble.operators.keys import dense_ids
 
+# Largest proven row count of a dimension that is broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+
 
 def assign_dimension(
     df: DataFrame,
@@ -24,20 +27,22 @@ def assign_dimension(
     stream: str,
     keys: Sequence[str],
     columns: Sequence[str],
-    broadcast_dim: bool = False,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Give every row of ``df`` one row of ``dim``, uniformly and with replacement, and add
     that row's ``columns``. ``dim`` is numbered densely (by all its columns, a total order
     up to identical rows) and each row of ``df`` joins on ``floor(u * size)``.
 
-    Set ``broadcast_dim`` only when ``dim`` has a known small size bound.
+    ``size_bound`` is a proven maximum row count of ``dim``; a small one lets ``dim`` be
+    numbered in one task and broadcast. Without it the join strategy is left to Spark.
     """
+    small = size_bound is not None and size_bound <= BROADCAST_ROWS
     order = [F.col(c).asc_nulls_first() for c in dim.columns]
-    indexed = dense_ids(dim, order, "_dim_idx").select("_dim_idx", *columns)
+    indexed = dense_ids(dim, order, "_dim_idx", size_bound=size_bound).select("_dim_idx", *columns)
     size = dim.select(F.count(F.lit(1))).scalar()
     pick = F.floor(uniform(seed, stream, *keys) * size).cast("long")
     left = df.withColumn("_dim_idx", pick)
-    right = F.broadcast(indexed) if broadcast_dim else indexed
+    right = F.broadcast(indexed) if small else indexed
     return left.join(right, "_dim_idx", "left").drop("_dim_idx")
 
 
@@ -121,14 +126,15 @@ def assign_by_affinity(df: DataFrame, pools: DataFrame, rules: Sequence[Affinity
     through), else the whole catalog; then a SKU of that pool uniformly. Adds ``pool`` and
     ``product_id``.
 
-    Pool sizes enter as scalar subqueries; SKUs are found by an equi-join on
-    ``(pool, index)``, which spreads evenly since indexes are uniform within each pool.
+    The pool sizes (one number per pool) are fetched once; SKUs are found by an equi-join
+    on ``(pool, index)``, which spreads evenly since indexes are uniform within each pool.
     """
-    sizes = pools.select("pool", "pool_size").distinct()
+    # One row per pool: a handful of numbers, fetched once and used as literals.
+    sizes = {r["pool"]: r["size"] for r in
+             pools.groupBy("pool").agg(F.max("pool_size").alias("size")).collect()}
 
     def size_of(name: str) -> Column:
-        return F.coalesce(sizes.where(F.col("pool") == F.lit(name)).select(F.max("pool_size")).scalar(),
-                          F.lit(0))
+        return F.lit(int(sizes.get(name, 0)))
 
     chosen: Column = F.lit(ALL_POOL)
     for i, rule in reversed(list(enumerate(rules))):
@@ -146,6 +152,3 @@ def assign_by_affinity(df: DataFrame, pools: DataFrame, rules: Sequence[Affinity
     return x.join(right, ["pool", "_pool_index"], "left").drop("_pool_index")
 
 
-def weighted_hour(u: Column, weights: Sequence[float]) -> Column:
-    """Hour index chosen by ``u`` from 24 weights."""
-    return weighted_index(u, weights)

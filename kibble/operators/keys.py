@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kibble.session import checkpoint_root
+from kibble.session import materialize
 
 # Rows per generated chunk when a group of identical rows is expanded again. Groups above
 # this size are spread over many tasks instead of being expanded inside one.
@@ -58,32 +58,41 @@ def row_key_columns() -> list[str]:
     return [ROW_HASH, ROW_HASH2, COPY]
 
 
+# Inputs with a proven row bound up to this size are numbered by one ordered window.
+SMALL_BOUND = 1_000_000
+
+
 def dense_ids(
     df: DataFrame,
     order_by: Sequence[Column | str],
     id_col: str,
     num_partitions: int | None = None,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = 0..n-1 following ``order_by``; ``order_by`` must be a total order up
     to identical rows (end it with a unique key).
 
-    Rows are range-partitioned on the key (Spark samples the bounds), sorted inside each
-    partition and given their partition number and position. That layout is checkpointed
-    to the shared checkpoint folder before it is used twice (for the per-partition counts
-    and for the ids): range bounds come from a sample whose outcome may vary between
-    evaluations when the input arrives from a shuffle, and the stored copy makes both
-    uses, and any retry, see the same partitions. Only a table with one row per partition
-    meets in one place.
+    When the caller proves that ``df`` has at most ``SMALL_BOUND`` rows (``size_bound``),
+    one ordered ``row_number`` window numbers them in a single task.
+
+    Otherwise rows are range-partitioned on the key (Spark samples the bounds), sorted
+    inside each partition and given their partition number and position. That layout is
+    written to the shared checkpoint folder before it is used twice (for the per-partition
+    counts and for the ids): range bounds come from a sample whose outcome may vary between
+    evaluations when the input arrives from a shuffle, and the stored copy makes both uses,
+    and any retry, see the same rows. Only a table with one row per partition meets in one
+    place.
     """
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if size_bound is not None and size_bound <= SMALL_BOUND:
+        return df.withColumn(id_col, (F.row_number().over(Window.orderBy(*keys)) - 1).cast("long"))
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     pid = F.spark_partition_id()
     laid_out = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                   .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-                  .withColumn("_pid", pid)
-                  .checkpoint(eager=True))
+                  .withColumn("_pid", pid))
+    laid_out = materialize(laid_out, spark, "dense_ids")
     counts = laid_out.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))

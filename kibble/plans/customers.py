@@ -22,9 +22,8 @@ def assign_locations(people: DataFrame, locations: DataFrame, seed: int, stream:
                      keys: list[str], size_bound: int | None) -> DataFrame:
     """Add ``city`` and ``country`` of one location drawn uniformly per row. The location
     table is broadcast only when ``size_bound`` (its proven maximum row count) is small."""
-    small = size_bound is not None and size_bound <= 1_000_000
     return assign_dimension(people, locations.select("city", "population", "country"), seed, stream,
-                            keys, ["city", "country"], broadcast_dim=small)
+                            keys, ["city", "country"], size_bound=size_bound)
 
 
 def build_customers(names: DataFrame, locations: DataFrame, cfg: OrderConfig,
@@ -35,5 +34,5 @@ def build_customers(names: DataFrame, locations: DataFrame, cfg: OrderConfig,
     keys = row_key_columns()
     sampled = sample_n(rows, cfg.customer_cap, cfg.seed, "customers.sample", keys)
     placed = assign_locations(sampled, locations, cfg.seed, "customers.city", keys, location_bound)
-    numbered = dense_ids(placed, [F.col(k) for k in keys], "customer_id")
+    numbered = dense_ids(placed, [F.col(k) for k in keys], "customer_id", size_bound=cfg.customer_cap)
     return numbered.select("customer_name", "city", "country", "customer_id")

@@ -183,6 +183,50 @@ def count_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def revenue_by_month_and_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue (price times quantity) and order lines per product category, over
+    lines without planted faults and with a price. Shows the fourth-quarter markdown in
+    money terms."""
+    o = _orders(spark, base_dir)
+    clean = o.where((fault_count(fault_flags()) == 0) & F.col("price").isNotNull())
+    return clean.groupBy(F.year("datetime").alias("year"), F.month("datetime").alias("month"),
+                         "product_category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("price") * F.col("qty")).alias("revenue"))
+
+
+def payment_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failure rate and reason mix per payment type and canonical buyer country, to check
+    that failures do not depend on either. Lines with a blank payment type are left out."""
+    o = _orders(spark, base_dir).where(F.col("payment_type") != "")
+    failed = F.col("payment_txn_success") == "N"
+
+    def reason_share(reason: str) -> F.Column:
+        hit = failed & (F.col("failure_reason") == reason)
+        return (F.sum(F.when(hit, 1).otherwise(0)) / F.sum(F.when(failed, 1).otherwise(0)))
+
+    return o.groupBy("payment_type", canonical_country(F.col("country"), COUNTRIES).alias("country")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(F.when(failed, 1.0).otherwise(0.0)).alias("failure_rate"),
+        reason_share("Insufficient Funds").alias("insufficient_funds_share"),
+        reason_share("Invalid Payment Details").alias("invalid_details_share"),
+        reason_share("Transaction Timedout").alias("timeout_share"))
+
+
+def repeat_customer_share(spark: SparkSession, base_dir: str, every_days: int = 14) -> DataFrame:
+    """Per canonical buyer country: customers, customers with at least one fortnightly
+    repeat chain, and their share."""
+    o = _orders(spark, base_dir)
+    chains = recurring_order_chains(spark, base_dir, every_days).select("customer_id").distinct()
+    # A customer's country: the most frequent canonical spelling on their lines.
+    homes = _mode(o, "customer_id", canonical_country(F.col("country"), COUNTRIES), "country")
+    flagged = homes.join(chains.withColumn("_repeat", F.lit(1)), "customer_id", "left")
+    return flagged.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("_repeat").alias("repeat_customers"),
+        (F.count("_repeat") / F.count(F.lit(1))).alias("repeat_share"))
+
+
 # Statements of the results above in DuckDB SQL, over the tables as views.
 HOURLY_ORDER_PROFILE_SQL = """
 WITH c AS (
@@ -275,3 +319,40 @@ UNION ALL SELECT 'ca_cities', count(*) FROM ca_cities
 UNION ALL SELECT 'world_cities', count(*) FROM world_cities
 UNION ALL SELECT 'person_names', count(*) FROM person_names
 UNION ALL SELECT 'order_export', count(*) FROM order_export"""
+
+
+REVENUE_BY_MONTH_AND_CATEGORY_SQL = """
+SELECT year(datetime)::INT AS year, month(datetime)::INT AS month, product_category, count(*) AS orders,
+       sum(price * qty) AS revenue
+FROM order_export
+WHERE price IS NOT NULL
+  AND NOT (country IS NOT NULL AND country NOT IN ('USA', 'Canada', 'Australia', 'United Kingdom', 'Mexico'))
+  AND NOT coalesce(qty < 1 OR qty > 5, false)
+  AND NOT coalesce(product_category = '', false) AND NOT coalesce(payment_type = '', false)
+GROUP BY 1, 2, 3"""
+
+PAYMENT_FAILURE_RATES_SQL = """
+WITH o AS (SELECT *, CASE lower(country) WHEN 'usa' THEN 'USA' WHEN 'canada' THEN 'Canada'
+             WHEN 'australia' THEN 'Australia' WHEN 'united kingdom' THEN 'United Kingdom'
+             WHEN 'mexico' THEN 'Mexico' ELSE country END AS canon
+           FROM order_export WHERE payment_type <> '')
+SELECT payment_type, canon AS country, count(*) AS orders,
+       avg(CASE WHEN payment_txn_success = 'N' THEN 1.0 ELSE 0.0 END) AS failure_rate,
+       count(*) FILTER (WHERE payment_txn_success = 'N' AND failure_reason = 'Insufficient Funds')
+         / nullif(count(*) FILTER (WHERE payment_txn_success = 'N'), 0) AS insufficient_funds_share,
+       count(*) FILTER (WHERE payment_txn_success = 'N' AND failure_reason = 'Invalid Payment Details')
+         / nullif(count(*) FILTER (WHERE payment_txn_success = 'N'), 0) AS invalid_details_share,
+       count(*) FILTER (WHERE payment_txn_success = 'N' AND failure_reason = 'Transaction Timedout')
+         / nullif(count(*) FILTER (WHERE payment_txn_success = 'N'), 0) AS timeout_share
+FROM o GROUP BY 1, 2"""
+
+REPEAT_CUSTOMER_SHARE_SQL = f"""
+WITH chains AS (SELECT DISTINCT customer_id FROM ({RECURRING_ORDER_CHAINS_SQL})),
+o AS (SELECT *, CASE lower(country) WHEN 'usa' THEN 'USA' WHEN 'canada' THEN 'Canada'
+             WHEN 'australia' THEN 'Australia' WHEN 'united kingdom' THEN 'United Kingdom'
+             WHEN 'mexico' THEN 'Mexico' ELSE country END AS canon FROM order_export),
+co AS (SELECT customer_id, canon AS v, count(*) AS n FROM o GROUP BY ALL),
+home AS (SELECT customer_id, arg_min(v, (v IS NULL, -n, v)) AS country FROM co GROUP BY customer_id)
+SELECT home.country, count(*) AS customers, count(chains.customer_id) AS repeat_customers,
+       count(chains.customer_id) / count(*) AS repeat_share
+FROM home LEFT JOIN chains USING (customer_id) GROUP BY home.country"""

@@ -37,6 +37,9 @@ CASES = [
     (analytics.customers_from_orders, analytics.CUSTOMERS_FROM_ORDERS_SQL),
     (analytics.markdown_effect_by_month, analytics.MARKDOWN_EFFECT_BY_MONTH_SQL),
     (analytics.approx_hot_products, analytics.APPROX_HOT_PRODUCTS_SQL),
+    (analytics.revenue_by_month_and_category, analytics.REVENUE_BY_MONTH_AND_CATEGORY_SQL),
+    (analytics.payment_failure_rates, analytics.PAYMENT_FAILURE_RATES_SQL),
+    (analytics.repeat_customer_share, analytics.REPEAT_CUSTOMER_SHARE_SQL),
     (builds.export_orders_csv, builds.EXPORT_ORDERS_CSV_SQL),
     (streams.stream_classify_catalog, streams.STREAM_CLASSIFY_CATALOG_SQL),
     (streams.stream_markdown_orders, streams.STREAM_MARKDOWN_ORDERS_SQL),

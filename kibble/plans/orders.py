@@ -23,7 +23,7 @@ from kibble.operators.assign import (
     shape_time_of_day,
     weighted_choice,
 )
-from kibble.operators.faults import inject_faults
+from kibble.operators.faults import inject_faults, keep_best_per_key
 from kibble.operators.keys import dense_ids
 from kibble.operators.recurrence import expand_recurrence
 from kibble.operators.sampling import resample_poisson, sample_fraction
@@ -78,12 +78,19 @@ def _recurring(customers: DataFrame, products: DataFrame, pools: DataFrame, cfg:
     return x.withColumn("_kind", F.lit(0))
 
 
+def one_row_per_sku(products: DataFrame) -> DataFrame:
+    """One product row per SKU (the smallest by column order), so that a lookup never
+    multiplies an order; a partial aggregate, safe for SKUs scraped very often."""
+    return keep_best_per_key(products.where(F.col("product_id").isNotNull()), "product_id", [])
+
+
 def _one_time(customers: DataFrame, products: DataFrame, pools: DataFrame, cfg: OrderConfig) -> DataFrame:
     x = resample_poisson(customers, cfg.orders_per_customer, cfg.seed, "one_time.copies", ["customer_id"], "_seq")
     keys = ["customer_id", "_seq"]
     x = assign_by_affinity(x, pools, cfg.affinity_rules, cfg.seed, "one_time.product", keys).drop("pool")
     x = add_order_attributes(x, cfg, "one_time", keys)
-    x = attach_products(x, products)
+    # One catalog row per SKU keeps one row per drawn copy (the Poisson count per customer).
+    x = attach_products(x, one_row_per_sku(products))
     return x.withColumn("_kind", F.lit(1))
 
 
@@ -95,7 +102,8 @@ def build_recurring_orders(customers: DataFrame, products: DataFrame, pools: Dat
 
 def build_one_time_orders(customers: DataFrame, products: DataFrame, pools: DataFrame,
                           cfg: OrderConfig) -> DataFrame:
-    """A Poisson number of independent orders per customer."""
+    """A Poisson number of independent orders per customer, each with the title, category
+    and price text of one catalog row of its SKU."""
     return _one_time(customers, products, pools, cfg).select(*PARTIAL_ORDER_COLUMNS)
 
 

@@ -49,3 +49,20 @@ def test_build_is_repeatable_and_faults_keep_rows(spark, small, built):
     out = final.where(~F.col("country").isin("USA", "Canada", "Australia", "United Kingdom", "Mexico")
                       & F.col("country").isNotNull()).count()
     assert out <= 0.05 * len(built) + 4 * (len(built) * 0.05) ** 0.5
+
+
+def test_one_time_orders_follow_poisson(spark, medium):
+    import math
+    from collections import Counter
+
+    people = customers.build_customers(spark, medium)
+    n_customers = people.count()
+    rows = builds.build_one_time_orders(spark, medium).select("customer_id").collect()
+    target = 2.5 * n_customers
+    assert abs(len(rows) - target) <= 4 * math.sqrt(target)
+    per = Counter(Counter(r.customer_id for r in rows).values())
+    per[0] = n_customers - sum(per.values())
+    for k in range(6):
+        p = math.exp(-2.5) * 2.5 ** k / math.factorial(k)
+        se = math.sqrt(p * (1 - p) / n_customers)
+        assert abs(per[k] / n_customers - p) <= 4 * se, k

@@ -82,7 +82,7 @@ def run_latest_catalog(spark: SparkSession, folder: str, out_dir: str, file_glob
     """Upsert scrapes into a table keyed by SKU, keeping the latest scrape; late arrivals
     never replace newer rows."""
     data, ckpt = _paths(out_dir)
-    table = VersionedTable(spark, data, CATALOG_SCHEMA)
+    table = VersionedTable(spark, data, CATALOG_SCHEMA, "sku")
     s = table_stream(spark, folder, CATALOG_SCHEMA, file_glob, max_files).where(F.col("sku").isNotNull())
     run_to_end(write_each_batch(s, merge_into(table, latest_per_sku), ckpt))
     return table.read()
@@ -93,7 +93,7 @@ def run_dedup_orders(spark: SparkSession, folder: str, out_dir: str, file_glob:
     """Upsert order lines into a table keyed by ``order_id``, keeping the version with the
     fewest planted faults (then the first in column order). No watermark: late rows merge."""
     data, ckpt = _paths(out_dir)
-    table = VersionedTable(spark, data, ORDER_SCHEMA)
+    table = VersionedTable(spark, data, ORDER_SCHEMA, "order_id")
     s = table_stream(spark, folder, ORDER_SCHEMA, file_glob, max_files)
 
     def best(rows: DataFrame) -> DataFrame:
@@ -146,12 +146,12 @@ def run_daily_order_counts(spark: SparkSession, folder: str, out_dir: str, file_
     """Orders and failed payments per calendar day, kept as running totals in the
     streaming state (no watermark, so late rows still count) and upserted by day."""
     data, ckpt = _paths(out_dir)
-    table = VersionedTable(spark, data, DAILY_SCHEMA)
+    table = VersionedTable(spark, data, DAILY_SCHEMA, "order_date")
     s = table_stream(spark, folder, ORDER_SCHEMA, file_glob, max_files)
     counts = s.groupBy(F.to_date("datetime").alias("order_date")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.when(F.col("payment_txn_success") == "N", 1).otherwise(0)).cast("long").alias("failed"))
-    run_to_end(write_each_batch(counts, replace_keys(table, "order_date"), ckpt, output_mode="update"))
+    run_to_end(write_each_batch(counts, replace_keys(table), ckpt, output_mode="update"))
     return table.read()
 
 

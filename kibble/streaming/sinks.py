@@ -89,7 +89,8 @@ class VersionedTable:
 
     def write_version(self, version: int, rows: DataFrame, touched: list[int]) -> None:
         # Every touched bucket keeps at least the batch's own keys, so none is left empty.
-        out = self.bucket_of(rows.select(*self.schema.fieldNames()))
+        # One task per bucket writes it, so a version has one file per touched bucket.
+        out = self.bucket_of(rows.select(*self.schema.fieldNames())).repartition(len(touched), "bucket")
         out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}")
         log_rows = [(int(b), int(version)) for b in touched]
         self.spark.createDataFrame(log_rows, _LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_commits")

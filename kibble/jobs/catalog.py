@@ -58,7 +58,7 @@ def product_table_clean(spark: SparkSession, base_dir: str, out_path: str | None
 def validate_catalog_rows(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Row checks of the catalog; rows with an invalid SKU or unreadable price are also
     written, whole, to a quarantine table."""
-    checked = materialize(plans.validate_catalog(_catalog(spark, base_dir)), spark, "catalog_checks")
+    checked = materialize(plans.validate_catalog(_catalog(spark, base_dir)), spark, "catalog_validation")
     path = quarantine_path or scratch_path(spark, "catalog_quarantine")
     source_cols = [c for c in checked.columns if c.startswith("_src_")]
     bad = checked.where(F.col("sku_invalid") | F.col("price_unreadable"))

@@ -1,16 +1,17 @@
 """Predict a product category from its title where the breadcrumb gives none.
 
 Titles labelled by the breadcrumb taxonomy (catalog rows, plus the title-category pairs
-seen in the order export) train a multinomial naive Bayes model on hashed title words.
-Naive Bayes trains in one aggregation pass and hashing needs no vocabulary on the
-driver, so training scales with the data like any grouped count.
+seen in the order export) train a multinomial logistic regression on TF-IDF weights of
+hashed title words and word pairs. Hashing needs no vocabulary on the driver; each
+L-BFGS iteration is one distributed aggregation of a gradient whose size is fixed by the
+hash width and the number of categories, not by the data.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,11 @@ def title_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=HASH_FEATURES),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
 
 
@@ -54,8 +58,8 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
     out = to_name.transform(scored)
     best = F.array_max(vector_to_array(F.col("probability")))
-    return out.withColumn("confidence", best).drop("words", "features", "rawPrediction", "probability",
-                                                     "prediction", "label", "category")
+    return out.withColumn("confidence", best).drop("words", "pairs", "terms", "tf", "features", "rawPrediction",
+                                                     "probability", "prediction", "label", "category")
 
 
 def held_out_split(labelled: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:

@@ -16,7 +16,7 @@ def test_title_classifier_beats_the_majority_label(spark, medium):
     model = category_model.train(train)
     acc = category_model.accuracy(model, test)
     majority = max(Counter(r.category for r in train.collect()).values()) / train.count()
-    assert acc > majority + 0.1
+    assert acc > max(0.8, majority + 0.1)
 
 
 def test_failure_model_is_calibrated_on_held_out_rows(spark, medium):

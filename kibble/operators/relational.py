@@ -103,5 +103,8 @@ def union_all(*dfs: DataFrame, by_name: bool = True) -> DataFrame:
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` equal to no row of ``right`` (NULL equals NULL)."""
-    return left.subtract(right)
+    """Distinct rows of ``left`` equal to no row of ``right`` (NULL equals NULL).
+
+    Both sides are made distinct first, which combines repeated rows map-side, so the
+    anti join never sees a large group of identical rows."""
+    return left.distinct().subtract(right.distinct())

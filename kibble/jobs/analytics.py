@@ -110,7 +110,7 @@ def profile_order_export(spark: SparkSession, base_dir: str) -> DataFrame:
                     .when(m.startswith("qty:"), qty_rows)
                     .otherwise(rows))
     out = counts.where(~m.startswith("_")).withColumn("_d", denominator)
-    return out.where(F.col("_d") > 0).select("measure", (F.col("n") / F.col("_d")).alias("value"))
+    return out.where(F.col("_d") > 0).select("measure", F.try_divide(F.col("n"), F.col("_d")).alias("value"))
 
 
 def _mode(df: DataFrame, key: str, value: F.Column, name: str) -> DataFrame:
@@ -203,7 +203,8 @@ def payment_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def reason_share(reason: str) -> F.Column:
         hit = failed & (F.col("failure_reason") == reason)
-        return (F.sum(F.when(hit, 1).otherwise(0)) / F.sum(F.when(failed, 1).otherwise(0)))
+        # NULL, not an error, for a group without failures.
+        return F.try_divide(F.sum(F.when(hit, 1).otherwise(0)), F.sum(F.when(failed, 1).otherwise(0)))
 
     return o.groupBy("payment_type", canonical_country(F.col("country"), COUNTRIES).alias("country")).agg(
         F.count(F.lit(1)).alias("orders"),

@@ -40,7 +40,7 @@ def sample_n(df: DataFrame, n: int, seed: int, stream: str, keys: Sequence[str])
         return df.limit(0)
     total = df.select(F.count(F.lit(1))).scalar()
     x = df.withColumn("_u", uniform(seed, stream, *keys))
-    kept = x.where(F.col("_u") < F.lit(float(n)) / total)
+    kept = x.where(F.col("_u") < F.try_divide(F.lit(float(n)), total))
     return _smallest_draws(kept, n, keys).drop("_u")
 
 

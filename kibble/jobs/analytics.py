@@ -228,6 +228,23 @@ def repeat_customer_share(spark: SparkSession, base_dir: str, every_days: int =
         (F.count("_repeat") / F.count(F.lit(1))).alias("repeat_share"))
 
 
+def fault_rate_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order date: lines and the share with each planted fault and with any, to see
+    whether dirt clusters in time."""
+    flags = fault_flags()
+
+    def share(flag: F.Column) -> F.Column:
+        return F.avg(F.when(flag, 1.0).otherwise(0.0))
+
+    return _orders(spark, base_dir).groupBy(F.to_date("datetime").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        share(flags["country"]).alias("country_fault_share"),
+        share(flags["qty"]).alias("qty_fault_share"),
+        share(flags["category"]).alias("category_fault_share"),
+        share(flags["payment"]).alias("payment_fault_share"),
+        share(fault_count(flags) > 0).alias("any_fault_share"))
+
+
 # Statements of the results above in DuckDB SQL, over the tables as views.
 HOURLY_ORDER_PROFILE_SQL = """
 WITH c AS (
@@ -357,3 +374,15 @@ home AS (SELECT customer_id, arg_min(v, (v IS NULL, -n, v)) AS country FROM co G
 SELECT home.country, count(*) AS customers, count(chains.customer_id) AS repeat_customers,
        count(chains.customer_id) / count(*) AS repeat_share
 FROM home LEFT JOIN chains USING (customer_id) GROUP BY home.country"""
+
+
+FAULT_RATE_BY_DAY_SQL = """
+WITH o AS (SELECT CAST(datetime AS DATE) AS order_date,
+    (country IS NOT NULL AND country NOT IN ('USA', 'Canada', 'Australia', 'United Kingdom', 'Mexico')) AS fc,
+    coalesce(qty < 1 OR qty > 5, false) AS fq,
+    coalesce(product_category = '', false) AS fk,
+    coalesce(payment_type = '', false) AS fp FROM order_export)
+SELECT order_date, count(*) AS orders, avg(fc::INT::DOUBLE) AS country_fault_share,
+       avg(fq::INT::DOUBLE) AS qty_fault_share, avg(fk::INT::DOUBLE) AS category_fault_share,
+       avg(fp::INT::DOUBLE) AS payment_fault_share, avg((fc OR fq OR fk OR fp)::INT::DOUBLE) AS any_fault_share
+FROM o GROUP BY order_date"""

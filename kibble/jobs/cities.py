@@ -11,7 +11,7 @@ from kibble.plans import locations as plans
 from kibble.sources.tables import read_table
 
 
-def _sources(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def city_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, base_dir, "us_cities"), read_table(spark, base_dir, "ca_cities"),
             read_table(spark, base_dir, "world_cities"))
 
@@ -24,7 +24,7 @@ def sort_places_by_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_places_by_population(spark: SparkSession, base_dir: str, cfg: LocationConfig = LocationConfig()) -> DataFrame:
     """The k most populous places of each city table, tagged by source."""
-    us, ca, world = _sources(spark, base_dir)
+    us, ca, world = city_tables(spark, base_dir)
 
     def tagged(df: DataFrame, source: str, k: int) -> DataFrame:
         return plans.top_places(df, k).select(F.lit(source).alias("source"), "id", "city_ascii",
@@ -35,7 +35,7 @@ def top_places_by_population(spark: SparkSession, base_dir: str, cfg: LocationCo
 
 def union_city_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """All rows of the three city tables in the location layout."""
-    return plans.union_city_sources(*_sources(spark, base_dir))
+    return plans.union_city_sources(*city_tables(spark, base_dir))
 
 
 def filter_target_countries(spark: SparkSession, base_dir: str,
@@ -52,7 +52,7 @@ def filter_ontario_postal(spark: SparkSession, base_dir: str,
 
 def build_locations_from_tables(spark: SparkSession, base_dir: str, cfg: LocationConfig = LocationConfig()) -> DataFrame:
     """The location table from the three city tables."""
-    return plans.build_locations(*_sources(spark, base_dir), cfg)
+    return plans.build_locations(*city_tables(spark, base_dir), cfg)
 
 
 # Statements of the results above in DuckDB SQL, over the tables as views. Doubles are

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibble.config import BuildConfig, OrderConfig
+from kibble.config import BuildConfig
 from kibble.operators.keys import row_key_columns
 from kibble.operators.sampling import sample_exact_n, sample_n
 from kibble.plans import customers as plans
+from kibble.jobs.cities import city_tables
 from kibble.plans.locations import build_locations, location_bound
 from kibble.sources.tables import read_table
 
-from kibble.jobs.cities import _sources
-
 
 def _names(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "person_names")
@@ -32,7 +31,7 @@ def top_up_name_sample(spark: SparkSession, base_dir: str, n: int = 4000, seed:
 
 def assign_customer_cities(spark: SparkSession, base_dir: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Every name row with a location drawn uniformly from the location table."""
-    locations = build_locations(*_sources(spark, base_dir), cfg.locations)
+    locations = build_locations(*city_tables(spark, base_dir), cfg.locations)
     rows = plans.name_rows(_names(spark, base_dir))
     placed = plans.assign_locations(rows, locations, cfg.orders.seed, "names.city", row_key_columns(),
                                     location_bound(cfg.locations))
@@ -41,14 +40,10 @@ def assign_customer_cities(spark: SparkSession, base_dir: str, cfg: BuildConfig
 
 def customers_for(spark: SparkSession, base_dir: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """The customer table built from the name and city tables."""
-    locations = build_locations(*_sources(spark, base_dir), cfg.locations)
+    locations = build_locations(*city_tables(spark, base_dir), cfg.locations)
     return plans.build_customers(_names(spark, base_dir), locations, cfg.orders, location_bound(cfg.locations))
 
 
 def build_customers(spark: SparkSession, base_dir: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Sampled names with a location and a unique customer id."""
     return customers_for(spark, base_dir, cfg)
-
-
-def default_order_config() -> OrderConfig:
-    return OrderConfig()

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kibble.config import OrderConfig
-from kibble.functions.faults import fault_flags
 from kibble.functions.text import classify_keywords
 from kibble.functions.timeparts import ntz, seasonal_adjust
 from kibble.operators import assign, faults, recurrence
@@ -263,12 +262,6 @@ def reconcile_orders_to_catalog(spark: SparkSession, base_dir: str) -> DataFrame
     return x.select("order_id", "product_id", status.alias("status"))
 
 
-def order_fault_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All order columns plus the four fault flags."""
-    flags = fault_flags()
-    return _orders(spark, base_dir).withColumns({f"{k}_fault": v for k, v in flags.items()})
-
-
 # Statements of the results above in DuckDB SQL, over the tables as views.
 _ORDER_COLS = ", ".join(ORDER_COLUMNS)
 _FLAGS = """

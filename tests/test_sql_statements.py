@@ -40,6 +40,7 @@ CASES = [
     (analytics.revenue_by_month_and_category, analytics.REVENUE_BY_MONTH_AND_CATEGORY_SQL),
     (analytics.payment_failure_rates, analytics.PAYMENT_FAILURE_RATES_SQL),
     (analytics.repeat_customer_share, analytics.REPEAT_CUSTOMER_SHARE_SQL),
+    (analytics.fault_rate_by_day, analytics.FAULT_RATE_BY_DAY_SQL),
     (builds.export_orders_csv, builds.EXPORT_ORDERS_CSV_SQL),
     (streams.stream_classify_catalog, streams.STREAM_CLASSIFY_CATALOG_SQL),
     (streams.stream_markdown_orders, streams.STREAM_MARKDOWN_ORDERS_SQL),

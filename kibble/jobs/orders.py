@@ -42,10 +42,15 @@ def markdown_q4_prices(spark: SparkSession, base_dir: str, cfg: OrderConfig = CF
 
 
 def number_orders_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dense numbers 0..n-1 following order time."""
-    keyed = _keyed_orders(spark, base_dir)
-    order = [F.col("datetime").asc_nulls_first(), *[F.col(k) for k in row_key_columns()]]
-    return dense_ids(keyed, order, "new_order_id").select("order_id", "datetime", "new_order_id")
+    """Dense numbers 0..n-1 following order time.
+
+    Rows with equal times may be numbered in any order, so the tie-break is the row's
+    position in the Parquet scan: unique, the same on every evaluation of the same files,
+    and it spreads a heavily repeated timestamp over many range partitions without the
+    content shuffle that split-independent draws need."""
+    o = _orders(spark, base_dir).select("order_id", "datetime").withColumn("_scan_pos", F.monotonically_increasing_id())
+    numbered = dense_ids(o, [F.col("datetime").asc_nulls_first(), F.col("_scan_pos")], "new_order_id")
+    return numbered.select("order_id", "datetime", "new_order_id")
 
 
 def except_delivered_orders(spark: SparkSession, base_dir: str, delivered_year: int = 2024) -> DataFrame:

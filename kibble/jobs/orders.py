@@ -231,11 +231,10 @@ def late_rows(orders: DataFrame) -> DataFrame:
     compares itself with the larger of that prefix and its partition's own running max.
     """
     spark = orders.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     x = orders.select("order_id", "datetime").where(F.col("order_id").isNotNull())
     # Rows with one order_id share their predecessors; keep the latest time per id first.
     per_id = x.groupBy("order_id").agg(F.max("datetime").alias("max_dt"), F.min("datetime").alias("min_dt"))
-    ranged = (per_id.repartitionByRange(n, "order_id").sortWithinPartitions("order_id")
+    ranged = (per_id.repartitionByRange("order_id").sortWithinPartitions("order_id")
                     .withColumn("_pid", F.spark_partition_id()))
     # Written once so that the running maxima and the per-partition maxima see the same
     # partitions (range bounds come from a sample).

@@ -87,9 +87,12 @@ def dense_ids(
     if size_bound is not None and size_bound <= SMALL_BOUND:
         return df.withColumn(id_col, (F.row_number().over(Window.orderBy(*keys)) - 1).cast("long"))
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a fixed count, adaptive execution may merge adjacent range partitions to a
+    # sensible size; merged partitions stay in key order, and the ids come from this one
+    # written layout, so they stay consistent.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     pid = F.spark_partition_id()
-    laid_out = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid_out = (ranged.sortWithinPartitions(*keys)
                   .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
                   .withColumn("_pid", pid))
     laid_out = materialize(laid_out, spark, "dense_ids")

@@ -152,3 +152,17 @@ def test_repeat_chains(spark):
     df = df.withColumn("d", F.to_date("ts"))
     got = sorted((str(r.first_date), str(r.last_date), r.orders) for r in repeat_chains(df, ["c", "p"], "d", 14).collect())
     assert got == [("2024-01-01", "2024-01-29", 3), ("2024-03-01", "2024-03-15", 2)]
+
+
+def test_dense_ids_when_partitions_are_merged(spark):
+    # Many small range partitions that adaptive execution merges before numbering.
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.range(0, 3000).select((F.col("id") % 97).alias("t"), F.col("id")).repartition(7)
+        out = dense_ids(df, ["t", "id"], "rid").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    by_id = sorted(out, key=lambda r: r.rid)
+    assert [r.rid for r in by_id] == list(range(3000))
+    assert all((a.t, a.id) < (b.t, b.id) for a, b in zip(by_id, by_id[1:]))

@@ -8,13 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibble.config import ALL_POOL, POOL_CATEGORIES, AffinityRule
 from kibble.functions.draws import uniform, uniform_int, weighted_index, weighted_label
 from kibble.functions.timeparts import is_weekday, midnight, ntz, plus_seconds
-from kibble.operators.keys import dense_ids
+from kibble.operators.keys import SMALL_BOUND, dense_ids
+from kibble.session import materialize
 
 # Largest proven row count of a dimension that is broadcast to every task.
 BROADCAST_ROWS = 1_000_000
@@ -104,15 +105,26 @@ def product_pools(products: DataFrame, sku_col: str = "product_id", category_col
 
     Output: ``pool``, ``product_id``, ``pool_index`` (0..size-1 within the pool, by SKU) and
     ``pool_size``. A SKU joins a pool if any of its rows qualifies; NULL SKUs are left out.
-    Numbering is a global range-partitioned ranking, not one window per pool, so a pool as
-    large as the catalog is still spread over many tasks.
+    The distinct memberships are written to the checkpoint folder and counted. Up to
+    ``SMALL_BOUND`` of them are numbered by a window per pool (the count bounds every pool);
+    more are ranked globally by range partitioning, so a pool as large as the catalog is
+    still spread over many tasks.
     """
+    spark = products.sparkSession
     cat = F.col(category_col)
     tags = [F.lit(ALL_POOL)] + [F.when(cat.isin(*cats), F.lit(name)) for name, cats in pools]
-    members = (products.where(F.col(sku_col).isNotNull())
-               .select(F.col(sku_col).alias("product_id"), F.explode(F.array(*tags)).alias("pool"))
-               .where(F.col("pool").isNotNull())
-               .distinct())
+    members = materialize(
+        products.where(F.col(sku_col).isNotNull())
+                .select(F.col(sku_col).alias("product_id"), F.explode(F.array(*tags)).alias("pool"))
+                .where(F.col("pool").isNotNull())
+                .distinct(),
+        spark, "pool_members")
+    if members.count() <= SMALL_BOUND:
+        per_pool = Window.partitionBy("pool")
+        return members.select(
+            "pool", "product_id",
+            (F.row_number().over(per_pool.orderBy("product_id")) - 1).cast("long").alias("pool_index"),
+            F.count(F.lit(1)).over(per_pool).alias("pool_size"))
     ranked = dense_ids(members, [F.col("pool"), F.col("product_id")], "_gid")
     bounds = ranked.groupBy("pool").agg(F.min("_gid").alias("_start"), F.count(F.lit(1)).alias("pool_size"))
     return (ranked.join(F.broadcast(bounds), "pool")

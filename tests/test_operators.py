@@ -166,3 +166,20 @@ def test_dense_ids_when_partitions_are_merged(spark):
     by_id = sorted(out, key=lambda r: r.rid)
     assert [r.rid for r in by_id] == list(range(3000))
     assert all((a.t, a.id) < (b.t, b.id) for a, b in zip(by_id, by_id[1:]))
+
+
+def test_product_pools_paths_agree(spark, monkeypatch):
+    from kibble.operators import assign
+
+    rows = [(str(i % 40), c) for i, c in enumerate(["food", "toys", "gift", "fish", "treats", "other"] * 30)]
+    products = spark.createDataFrame(rows + [(None, "food")], "product_id string, product_category string")
+
+    def collect():
+        return sorted(map(tuple, assign.product_pools(products).collect()))
+
+    small = collect()
+    monkeypatch.setattr(assign, "SMALL_BOUND", 0)
+    assert collect() == small
+    sizes = {(p, n) for p, _, _, n in small}
+    assert ("all", 40) in sizes
+    assert all(sorted(i for q, _, i, _ in small if q == p) == list(range(n)) for p, n in sizes)

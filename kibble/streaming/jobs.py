@@ -19,6 +19,7 @@ from kibble.functions.text import classify_keywords, taxonomy_case_sql
 from kibble.functions.timeparts import seasonal_adjust
 from kibble.jobs.orders import DEDUP_ORDER_EXPORT_SQL, MARKDOWN_Q4_PRICES_SQL, QUARANTINE_FAULTY_ORDERS_SQL
 from kibble.operators.faults import inject_faults, keep_best_per_key
+from kibble.operators.keys import COPY, ROW_HASH, ROW_HASH2, index_copies, row_key_columns
 from kibble.plans.catalog import latest_per_sku
 from kibble.session import scratch_path
 from kibble.sources.tables import CATALOG_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
@@ -62,19 +63,51 @@ def run_markdown_orders(spark: SparkSession, folder: str, out_dir: str, file_glo
     return spark.read.parquet(data)
 
 
+SEEN_SCHEMA = T.StructType([
+    T.StructField("_row_hash", T.LongType(), False),
+    T.StructField("_row_hash2", T.LongType(), False),
+    T.StructField("seen", T.LongType(), False),
+])
+
+
 def run_inject_faults(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "*.parquet",
                       max_files: int | None = None, cfg: OrderConfig = CFG) -> DataFrame:
-    """Append order lines with planted faults. Draws are keyed by two hashes of the row's
-    own values, never by batch or arrival order, so any split of the stream gives the same
-    rows."""
-    data, ckpt = _paths(out_dir)
+    """Append order lines with planted faults, drawn as by ``inject_order_faults``.
+
+    A line's draws depend on its own values and its copy number among identical lines,
+    never on batch boundaries or arrival order: a keyed table counts the copies of each
+    line seen in earlier batches, and a batch numbers its own copies after those. So any
+    split of the stream gives the same rows, and a heavily repeated line gets independent
+    draws for each copy. Each batch writes its own output folder and count version, so a
+    replay rewrites exactly what the interrupted attempt wrote."""
+    out_dir = out_dir.rstrip("/")
+    data, ckpt = f"{out_dir}/data", f"{out_dir}/_checkpoint"
+    seen = VersionedTable(spark, f"{out_dir}/_seen", SEEN_SCHEMA, "_row_hash")
     s = table_stream(spark, folder, ORDER_SCHEMA, file_glob, max_files)
-    cols = [F.col(c) for c in ORDER_COLUMNS]
-    keyed = s.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
-    dirty = inject_faults(keyed, cfg.fault_fraction, cfg.fault_probability, cfg.seed, "stream.faults",
-                          ["_h1", "_h2"], cfg.fault_qty_low, cfg.fault_qty_high)
-    run_to_end(append_to_files(dirty.select(*ORDER_COLUMNS), data, ckpt))
-    return spark.read.parquet(data)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keyed = index_copies(batch, list(ORDER_COLUMNS)).persist()
+        counts = keyed.groupBy(ROW_HASH, ROW_HASH2).agg(F.count(F.lit(1)).alias("_new"))
+        touched = sorted(r["bucket"] for r in seen.bucket_of(counts).select("bucket").distinct().collect())
+        before = seen.read(before=batch_id, buckets=touched)
+        numbered = (keyed.join(before, [ROW_HASH, ROW_HASH2], "left")
+                         .withColumn(COPY, F.col(COPY) + F.coalesce(F.col("seen"), F.lit(0))))
+        dirty = inject_faults(numbered, cfg.fault_fraction, cfg.fault_probability, cfg.seed, "stream.faults",
+                              row_key_columns(), cfg.fault_qty_low, cfg.fault_qty_high)
+        dirty.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(f"{data}/batch={batch_id}")
+        if touched:
+            totals = (counts.join(before, [ROW_HASH, ROW_HASH2], "full")
+                            .select(ROW_HASH, ROW_HASH2,
+                                    (F.coalesce(F.col("seen"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
+                                    .alias("seen")))
+            seen.write_version(batch_id, totals, touched)
+        keyed.unpersist()
+
+    run_to_end(write_each_batch(s, handle, ckpt))
+    try:
+        return spark.read.schema(ORDER_SCHEMA).parquet(data).select(*ORDER_COLUMNS)
+    except Exception:
+        return spark.createDataFrame([], ORDER_SCHEMA)
 
 
 def run_latest_catalog(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "*.parquet",

@@ -81,3 +81,20 @@ def test_stream_faults_do_not_depend_on_the_split(spark, small):
         out = tempfile.mkdtemp(prefix="stream-faults-", dir="/tmp")
         results.append(rows(streams.run_inject_faults(spark, folder, out, max_files=1).toPandas()))
     assert results[0] == results[1]
+
+
+def test_stream_faults_treat_each_copy_independently(spark, small):
+    from pyspark.sql import functions as F
+
+    # Made-up load: one order line repeated 2,000 times, arriving in three files.
+    line = read_table(spark, small, "order_export").limit(1)
+    hot = line.select(F.explode(F.sequence(F.lit(1), F.lit(2000))).alias("_i"), "*").drop("_i")
+    folder = tempfile.mkdtemp(prefix="stream-hot-", dir="/tmp")
+    for i, piece in enumerate(hot.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        _arrive(folder, piece, i)
+    out = tempfile.mkdtemp(prefix="stream-hot-out-", dir="/tmp")
+    rows = streams.run_inject_faults(spark, folder, out, max_files=1).collect()
+    assert len(rows) == 2000
+    blank = sum(r.payment_type == "" for r in rows)
+    expected = 2000 * 0.05 * 0.33
+    assert abs(blank - expected) <= 4 * (expected * (1 - 0.05 * 0.33)) ** 0.5

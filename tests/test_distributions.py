@@ -115,3 +115,17 @@ def test_another_seed_gives_other_rows(spark, small, job):
     a = sorted(map(tuple, job(spark, small).collect()))
     b = sorted(map(tuple, job(spark, small, cfg=replace(orders.CFG, seed=2)).collect()))
     assert a != b
+
+
+@pytest.mark.parametrize("job", [orders.shape_time_of_day, orders.draw_order_timestamps, orders.markdown_q4_prices,
+                                 orders.expand_repeats_until_end])
+def test_results_do_not_depend_on_the_session_time_zone(spark, small, job):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(map(tuple, job(spark, small).collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1] == results[2]

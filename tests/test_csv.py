@@ -3,7 +3,7 @@
 import tempfile
 
 from kibble.sources import csv as csv_io
-from kibble.sources.tables import CATALOG_SCHEMA, CATALOG_TEXT_SCHEMA, ORDER_SCHEMA, read_table
+from kibble.sources.tables import CATALOG_TEXT_SCHEMA, read_table
 from kibble.jobs import builds
 from support import rows
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kibble.functions.draws import poisson_thresholds, uniform, weighted_index
 from kibble.functions.text import classify_keywords, clean_price
 
+# Made-up breadcrumbs that probe case, priority, word boundaries and missing values.
 CLASSIFY_CASES = [
     (None, "other"), ("", "other"), ("Dog > DRY FOOD", "food"), ("Fish > Food", "food"),
     ("Dog > Dental Treats", "treats"), ("Bird > Feeders", "bowls & feeding"), ("Farm Animal > Feed", "food"),
@@ -24,6 +25,7 @@ def test_classify_keywords_cases(spark):
     assert got == [c for _, c in CLASSIFY_CASES]
 
 
+# Made-up price texts in the shapes a scraped page shows.
 PRICE_CASES = [
     ("$12.99", 12.99), ("$1,299.00", 1299.0), ("$ 8.49", 8.49), ("12,99", 1299.0), ("2 for $9.00", 29.0),
     ("-$5.00", 5.0), ("$10.99 - $20.99", None), ("Was $1.20\nNow $1.00", None), ("N/A", None), ("", None),

@@ -1,4 +1,4 @@
-"""Models judged on held-out rows and planted faults."""
+"""Models checked on held-out rows and planted faults."""
 
 from collections import Counter
 

@@ -15,6 +15,7 @@ from kibble.sources.tables import ORDER_SCHEMA
 
 
 def test_filter_prefix_first_character_only(spark):
+    # Made-up postal prefixes.
     df = spark.createDataFrame([("M5V",), ("K1A H2X",), ("H2X K1A",), ("m5v",), (None,), (" M5V",), ("",)], "postal string")
     got = sorted(r.postal for r in filter_prefix(df, "postal", ["L", "M", "K", "N"]).collect())
     assert got == ["K1A H2X", "M5V"]
@@ -117,6 +118,7 @@ def test_resample_poisson_copies_are_numbered(spark):
 
 
 def _orders(spark, rows):
+    # A made-up order line; each test overrides the fields it probes.
     base = dict(order_id=1, product_id="1", customer_name="A", city="X", country="USA", customer_id=1,
                 product_name="P", product_category="food", price=1.0, datetime=datetime(2024, 1, 1), qty=1,
                 payment_type="Card", ecommerce_website_name="shop.example.com", payment_txn_id=1,

@@ -30,8 +30,10 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_export")
 
 
-def _keyed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return index_copies(_orders(spark, base_dir), list(ORDER_COLUMNS))
+def _keyed_orders(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Order rows keyed by their content and copy number, with only the ``keep`` columns
+    carried through the shuffle (all columns by default)."""
+    return index_copies(_orders(spark, base_dir), list(ORDER_COLUMNS), keep)
 
 
 def markdown_q4_prices(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG) -> DataFrame:
@@ -74,14 +76,14 @@ def lookup_order_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def draw_order_timestamps(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG) -> DataFrame:
     """A uniform instant in [start, end) per order line."""
-    x = assign.random_timestamp(_keyed_orders(spark, base_dir), "drawn_at", cfg.start, cfg.end, cfg.seed,
+    x = assign.random_timestamp(_keyed_orders(spark, base_dir, ["order_id"]), "drawn_at", cfg.start, cfg.end, cfg.seed,
                                 "export.drawn_at", row_key_columns())
     return x.select("order_id", "drawn_at")
 
 
 def shape_time_of_day(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG) -> DataFrame:
     """Each order's time of day redrawn with weekday-evening peaks, date kept."""
-    x = assign.shape_time_of_day(_keyed_orders(spark, base_dir), "datetime", "shaped_at",
+    x = assign.shape_time_of_day(_keyed_orders(spark, base_dir, ["order_id", "datetime"]), "datetime", "shaped_at",
                                  cfg.weekday_hour_weights, cfg.weekend_hour_weights, cfg.seed,
                                  "export.shaped_at", row_key_columns())
     return x.select("order_id", "datetime", "shaped_at")
@@ -89,21 +91,21 @@ def shape_time_of_day(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG
 
 def draw_quantities(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG) -> DataFrame:
     """A uniform quantity in [qty_low, qty_high] per order line."""
-    x = assign.random_int(_keyed_orders(spark, base_dir), "qty_drawn", cfg.qty_low, cfg.qty_high, cfg.seed,
+    x = assign.random_int(_keyed_orders(spark, base_dir, ["order_id"]), "qty_drawn", cfg.qty_low, cfg.qty_high, cfg.seed,
                           "export.qty", row_key_columns())
     return x.select("order_id", "qty_drawn")
 
 
 def draw_payment_types(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG) -> DataFrame:
     """A weighted payment type per order line."""
-    x = assign.weighted_choice(_keyed_orders(spark, base_dir), "payment_drawn", cfg.payment_weights, cfg.seed,
+    x = assign.weighted_choice(_keyed_orders(spark, base_dir, ["order_id"]), "payment_drawn", cfg.payment_weights, cfg.seed,
                                "export.payment", row_key_columns())
     return x.select("order_id", "payment_drawn")
 
 
 def draw_payment_outcomes(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG) -> DataFrame:
     """A payment outcome and failure reason per order line."""
-    x = assign.random_outcome(_keyed_orders(spark, base_dir), cfg.fail_probability, cfg.failure_reasons,
+    x = assign.random_outcome(_keyed_orders(spark, base_dir, ["order_id"]), cfg.fail_probability, cfg.failure_reasons,
                               cfg.seed, "export.outcome", row_key_columns(), "success", "reason")
     return x.select("order_id", "success", "reason")
 
@@ -111,7 +113,7 @@ def draw_payment_outcomes(spark: SparkSession, base_dir: str, cfg: OrderConfig =
 def assign_products_by_country(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG) -> DataFrame:
     """A product per order line by the country pool rules."""
     pools = catalog_pools(read_table(spark, base_dir, "catalog_scrape"))
-    x = assign.assign_by_affinity(_keyed_orders(spark, base_dir).drop("product_id"), pools, cfg.affinity_rules,
+    x = assign.assign_by_affinity(_keyed_orders(spark, base_dir, ["order_id", "country"]), pools, cfg.affinity_rules,
                                   cfg.seed, "export.product", row_key_columns())
     return x.select("order_id", "country", "pool", "product_id")
 
@@ -119,7 +121,7 @@ def assign_products_by_country(spark: SparkSession, base_dir: str, cfg: OrderCon
 def add_order_attributes(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG) -> DataFrame:
     """Fresh order attributes for every exported customer-product line, with unique
     transaction ids following the drawn time."""
-    lines = _keyed_orders(spark, base_dir).select("order_id", "customer_id", "product_id", *row_key_columns())
+    lines = _keyed_orders(spark, base_dir, ["order_id", "customer_id", "product_id"])
     x = order_attributes(lines, cfg, "export.attributes", row_key_columns())
     x = dense_ids(x, [F.col("datetime"), *[F.col(k) for k in row_key_columns()]], "payment_txn_id")
     return x.select("order_id", "customer_id", "product_id", "datetime", "qty", "payment_type",

@@ -28,29 +28,31 @@ def _copies_in(df: DataFrame, start: Column, stop: Column) -> DataFrame:
     return df.withColumn(COPY, F.explode(F.sequence(start, stop - F.lit(1))))
 
 
-def index_copies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Add ``_row_hash``, ``_row_hash2`` (two independent hashes of ``columns``) and
-    ``_copy`` (0..k-1 among the k rows with equal ``columns``).
-
-    The result holds the same multiset of rows as ``df``. Identical rows are combined
-    map-side before the shuffle, so a group of copies as large as a third of the table
-    costs one row per task; groups larger than ``COPY_CHUNK`` are expanded in chunks that
-    are spread over the cluster.
+def index_copies(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] | None = None) -> DataFrame:
+    """Rows of ``df`` with ``_row_hash``, ``_row_hash2`` (two independent 64-bit hashes of
+    ``columns``, by default all) and ``_copy`` (0..k-1 among the k rows with equal
+    ``columns``), keeping the columns in ``keep`` (by default ``columns``).
+
+    The hashes are taken before the shuffle, so only ``keep`` and the hashes travel:
+    rows count as equal when both hashes agree, which for distinct rows happens with
+    probability about 2**-128. Identical rows are combined map-side, so a group of copies
+    as large as a third of the table costs one row per task; groups larger than
+    ``COPY_CHUNK`` are expanded in chunks that are spread over the cluster.
     """
     cols = list(columns or df.columns)
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    kept = list(keep) if keep is not None else cols
+    key_cols = [F.col(c) for c in cols]
+    hashed = df.select(*kept, F.xxhash64(*key_cols).alias(ROW_HASH), F.hash(*key_cols).cast("long").alias(ROW_HASH2))
+    group = [*kept, ROW_HASH, ROW_HASH2]
+    counted = hashed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     small = _copies_in(counted.where(F.col("_n") <= COPY_CHUNK), F.lit(0).cast("long"), F.col("_n"))
     big = counted.where(F.col("_n") > COPY_CHUNK)
     chunks = big.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPY_CHUNK)))
-    ).repartition("_chunk", *cols)
+    ).repartition("_chunk", ROW_HASH, ROW_HASH2)
     lo = F.col("_chunk") * COPY_CHUNK
     big = _copies_in(chunks, lo, F.least(F.col("_n"), lo + COPY_CHUNK)).drop("_chunk")
-    out = small.unionByName(big).drop("_n")
-    key_cols = [F.col(c) for c in cols]
-    return (out.withColumn(ROW_HASH, F.xxhash64(*key_cols))
-               .withColumn(ROW_HASH2, F.hash(*key_cols).cast("long"))
-               .withColumn(COPY, F.col(COPY).cast("long")))
+    return small.unionByName(big).drop("_n").withColumn(COPY, F.col(COPY).cast("long"))
 
 
 def row_key_columns() -> list[str]:

@@ -42,7 +42,9 @@ def index_copies(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequ
     cols = list(columns or df.columns)
     kept = list(keep) if keep is not None else cols
     key_cols = [F.col(c) for c in cols]
-    hashed = df.select(*kept, F.xxhash64(*key_cols).alias(ROW_HASH), F.hash(*key_cols).cast("long").alias(ROW_HASH2))
+    # The second hash starts from a salt, which makes it independent of the first.
+    second = F.xxhash64(F.lit("row-key-salt"), *key_cols)
+    hashed = df.select(*kept, F.xxhash64(*key_cols).alias(ROW_HASH), second.alias(ROW_HASH2))
     group = [*kept, ROW_HASH, ROW_HASH2]
     counted = hashed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     small = _copies_in(counted.where(F.col("_n") <= COPY_CHUNK), F.lit(0).cast("long"), F.col("_n"))

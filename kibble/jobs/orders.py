@@ -225,7 +225,8 @@ def check_order_integrity(spark: SparkSession, base_dir: str, cfg: OrderConfig =
 
 
 def late_rows(orders: DataFrame) -> DataFrame:
-    """Rows for which some row with a smaller ``order_id`` has a later ``datetime``.
+    """Rows for which some row with a smaller ``order_id`` has a later ``datetime``, with
+    ``latest_before``, the latest time among smaller ids.
 
     The running maximum of ``datetime`` over smaller ids is computed without a global
     window: rows are range-partitioned by ``order_id``; each partition's maximum is taken,
@@ -249,8 +250,17 @@ def late_rows(orders: DataFrame) -> DataFrame:
     y = ranged.join(F.broadcast(prefix), "_pid")
     before = F.greatest(F.col("_run"), F.col("_prev"))
     late_ids = y.where(before > F.col("min_dt")).select("order_id", "_run", "_prev")
-    flagged = x.join(late_ids, "order_id").where(F.greatest(F.col("_run"), F.col("_prev")) > F.col("datetime"))
-    return flagged.select("order_id", "datetime")
+    flagged = (x.join(late_ids, "order_id").withColumn("latest_before", F.greatest(F.col("_run"), F.col("_prev")))
+                .where(F.col("latest_before") > F.col("datetime")))
+    return flagged.select("order_id", "datetime", "latest_before")
+
+
+def late_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines exported after lines with later times: each with the latest earlier-
+    numbered time and how many seconds it lags behind it, to size a stream's lateness
+    allowance."""
+    late = late_rows(_orders(spark, base_dir))
+    return late.withColumn("lateness_seconds", F.timestamp_diff("SECOND", F.col("datetime"), F.col("latest_before")))
 
 
 def reconcile_orders_to_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,3 +352,11 @@ SELECT o.order_id, o.product_id,
        THEN 'name_mismatch'
        ELSE 'ok' END AS status
 FROM order_export o"""
+
+LATE_EXPORT_ROWS_SQL = """
+WITH p AS (
+  SELECT order_id, datetime,
+         max(datetime) OVER (ORDER BY order_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM order_export WHERE order_id IS NOT NULL)
+SELECT order_id, datetime, latest_before, date_diff('second', datetime, latest_before) AS lateness_seconds
+FROM p WHERE latest_before > datetime"""

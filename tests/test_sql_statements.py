@@ -27,6 +27,7 @@ CASES = [
     (orders.dedup_order_export, orders.DEDUP_ORDER_EXPORT_SQL),
     (orders.check_order_integrity, orders.CHECK_ORDER_INTEGRITY_SQL),
     (orders.reconcile_orders_to_catalog, orders.RECONCILE_ORDERS_TO_CATALOG_SQL),
+    (orders.late_export_rows, orders.LATE_EXPORT_ROWS_SQL),
     (analytics.count_table_rows, analytics.COUNT_TABLE_ROWS_SQL),
     (analytics.hourly_order_profile, analytics.HOURLY_ORDER_PROFILE_SQL),
     (analytics.country_pool_shares, analytics.COUNTRY_POOL_SHARES_SQL),

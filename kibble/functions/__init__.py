@@ -1,0 +1 @@
+"""Column expressions: keyed draws, taxonomy and prices, zone-free time, fault flags."""

@@ -1,0 +1 @@
+"""Spark ML jobs: title categories, payment failure, anomaly scores."""

@@ -1,0 +1 @@
+"""Compositions of operators: catalog, locations, customers and orders."""

@@ -99,3 +99,12 @@ def test_check_order_integrity_has_eight_rules(spark, odd):
     assert len(got) == 8 and all(v >= 0 for v in got.values())
     pdf = _pdf(spark, odd, "order_export")
     assert got["repeated_order_id"] == len(pdf) - pdf["order_id"].nunique()
+
+
+def test_late_rows_paths_agree(spark, odd, monkeypatch):
+    from kibble.jobs import orders as order_jobs
+
+    small = sorted(map(tuple, order_jobs.late_export_rows(spark, odd).collect()))
+    monkeypatch.setattr(order_jobs, "SMALL_BOUND", 0)
+    assert sorted(map(tuple, order_jobs.late_export_rows(spark, odd).collect())) == small
+    assert small

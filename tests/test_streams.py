@@ -98,3 +98,22 @@ def test_stream_faults_treat_each_copy_independently(spark, small):
     blank = sum(r.payment_type == "" for r in rows)
     expected = 2000 * 0.05 * 0.33
     assert abs(blank - expected) <= 4 * (expected * (1 - 0.05 * 0.33)) ** 0.5
+
+
+def test_replayed_batch_replaces_partial_output(spark, small):
+    from pyspark.sql import functions as F
+
+    from kibble.streaming.sinks import VersionedTable
+
+    folder, pieces = _split(spark, small, "order_export", 1)
+    _arrive(folder, pieces[0], 0)
+    out = tempfile.mkdtemp(prefix="stream-crash-", dir="/tmp")
+    # An interrupted first attempt: batch 0 wrote a wrong version (every count doubled) and
+    # stopped before the stream recorded the batch as done.
+    table = VersionedTable(spark, f"{out}/data", streams.DAILY_SCHEMA, "order_date")
+    wrong = (read_table(spark, small, "order_export").groupBy(F.to_date("datetime").alias("order_date"))
+             .agg((F.count(F.lit(1)) * 2).alias("orders"), F.lit(0).cast("long").alias("failed")))
+    touched = sorted(r["bucket"] for r in table.bucket_of(wrong).select("bucket").distinct().collect())
+    table.write_version(0, wrong, touched)
+    daily = streams.run_daily_order_counts(spark, folder, out)
+    assert daily.agg(F.sum("orders")).first()[0] == read_table(spark, small, "order_export").count()

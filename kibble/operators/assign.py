@@ -132,18 +132,24 @@ def product_pools(products: DataFrame, sku_col: str = "product_id", category_col
                           "pool_size"))
 
 
+def pool_sizes(pools: DataFrame) -> dict[str, int]:
+    """Size of each pool: one number per pool, fetched to the driver."""
+    return {r["pool"]: int(r["size"]) for r in pools.groupBy("pool").agg(F.max("pool_size").alias("size")).collect()}
+
+
 def assign_by_affinity(df: DataFrame, pools: DataFrame, rules: Sequence[AffinityRule], seed: int,
-                       stream: str, keys: Sequence[str], country_col: str = "country") -> DataFrame:
+                       stream: str, keys: Sequence[str], country_col: str = "country",
+                       sizes: dict[str, int] | None = None) -> DataFrame:
     """Choose a pool by the ordered ``rules`` (first that fires wins; an empty pool falls
     through), else the whole catalog; then a SKU of that pool uniformly. Adds ``pool`` and
     ``product_id``.
 
-    The pool sizes (one number per pool) are fetched once; SKUs are found by an equi-join
+    The pool sizes (one number per pool, see ``pool_sizes``) are literals; SKUs are found by an equi-join
     on ``(pool, index)``, which spreads evenly since indexes are uniform within each pool.
     """
-    # One row per pool: a handful of numbers, fetched once and used as literals.
-    sizes = {r["pool"]: r["size"] for r in
-             pools.groupBy("pool").agg(F.max("pool_size").alias("size")).collect()}
+    # One row per pool: a handful of numbers, fetched once (or passed in) and used as literals.
+    if sizes is None:
+        sizes = pool_sizes(pools)
 
     def size_of(name: str) -> Column:
         return F.lit(int(sizes.get(name, 0)))

@@ -17,6 +17,7 @@ from kibble.functions.text import clean_price
 from kibble.functions.timeparts import ntz, seasonal_adjust
 from kibble.operators.assign import (
     assign_by_affinity,
+    pool_sizes,
     random_int,
     random_outcome,
     random_timestamp,
@@ -59,10 +60,12 @@ def attach_products(df: DataFrame, products: DataFrame) -> DataFrame:
     return df.join(right, F.col("product_id") == F.col("_pid"), "left").drop("_pid")
 
 
-def _recurring(customers: DataFrame, products: DataFrame, pools: DataFrame, cfg: OrderConfig) -> DataFrame:
+def _recurring(customers: DataFrame, products: DataFrame, pools: DataFrame, cfg: OrderConfig,
+               sizes: dict[str, int] | None = None) -> DataFrame:
     chosen = sample_fraction(customers, cfg.recurring_fraction, cfg.seed, "recurring.customers", ["customer_id"])
     keys = ["customer_id"]
-    x = assign_by_affinity(chosen, pools, cfg.affinity_rules, cfg.seed, "recurring.product", keys).drop("pool")
+    x = assign_by_affinity(chosen, pools, cfg.affinity_rules, cfg.seed, "recurring.product", keys,
+                           sizes=sizes).drop("pool")
     # Shared by every copy of the customer's order.
     x = random_timestamp(x, "datetime", cfg.start, cfg.end, cfg.seed, "recurring.date", keys)
     x = random_int(x, "qty", cfg.qty_low, cfg.qty_high, cfg.seed, "recurring.qty", keys)
@@ -84,10 +87,12 @@ def one_row_per_sku(products: DataFrame) -> DataFrame:
     return keep_best_per_key(products.where(F.col("product_id").isNotNull()), "product_id", [])
 
 
-def _one_time(customers: DataFrame, products: DataFrame, pools: DataFrame, cfg: OrderConfig) -> DataFrame:
+def _one_time(customers: DataFrame, products: DataFrame, pools: DataFrame, cfg: OrderConfig,
+              sizes: dict[str, int] | None = None) -> DataFrame:
     x = resample_poisson(customers, cfg.orders_per_customer, cfg.seed, "one_time.copies", ["customer_id"], "_seq")
     keys = ["customer_id", "_seq"]
-    x = assign_by_affinity(x, pools, cfg.affinity_rules, cfg.seed, "one_time.product", keys).drop("pool")
+    x = assign_by_affinity(x, pools, cfg.affinity_rules, cfg.seed, "one_time.product", keys,
+                           sizes=sizes).drop("pool")
     x = add_order_attributes(x, cfg, "one_time", keys)
     # One catalog row per SKU keeps one row per drawn copy (the Poisson count per customer).
     x = attach_products(x, one_row_per_sku(products))
@@ -111,7 +116,9 @@ def build_orders(customers: DataFrame, products: DataFrame, pools: DataFrame, cf
     """Recurring plus one-time orders as the clean 16-column table: ``order_id`` 0..n-1
     following order time, a unique ``payment_txn_id`` from the same ranking, and the price
     text cleaned to a number."""
-    both = _recurring(customers, products, pools, cfg).unionByName(_one_time(customers, products, pools, cfg))
+    sizes = pool_sizes(pools)
+    both = (_recurring(customers, products, pools, cfg, sizes)
+            .unionByName(_one_time(customers, products, pools, cfg, sizes)))
     # A total order: time, then the draw keys, then the catalog row the lookup attached.
     order = [F.col(c).asc_nulls_first() for c in
              ("datetime", "_kind", "customer_id", "_seq", "product_name", "product_category", "price")]

@@ -129,3 +129,30 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert results[0] == results[1] == results[2]
+
+
+def test_name_sample_is_proportional_to_repeats(spark, medium):
+    from kibble.jobs import customers
+
+    names = Counter(r.name for r in read_table(spark, medium, "person_names").collect())
+    total = sum(names.values())
+    m = min(4000, total)
+    got = Counter(r.customer_name for r in customers.sample_customer_names(spark, medium).collect())
+    p = m / total
+    for name, r in names.most_common(20):
+        sd = math.sqrt(r * p * (1 - p))
+        assert abs(got[name] - r * p) <= 4 * sd + 1e-9, name
+
+
+def test_cities_are_uniform_over_locations(spark, medium):
+    from kibble.jobs import cities, customers
+
+    places = [(r.city, r.country) for r in cities.build_locations_from_tables(spark, medium).collect()]
+    got = Counter((r.city, r.country) for r in customers.assign_customer_cities(spark, medium).collect())
+    n = sum(got.values())
+    # Identical (city, country) pairs among the locations share their draws.
+    weight = Counter(places)
+    expected = {k: n * w / len(places) for k, w in weight.items()}
+    chi2 = sum((got[k] - e) ** 2 / e for k, e in expected.items())
+    df = len(expected) - 1
+    assert abs(chi2 - df) <= 4 * math.sqrt(2 * df)

@@ -156,3 +156,17 @@ def test_cities_are_uniform_over_locations(spark, medium):
     chi2 = sum((got[k] - e) ** 2 / e for k, e in expected.items())
     df = len(expected) - 1
     assert abs(chi2 - df) <= 4 * math.sqrt(2 * df)
+
+
+def test_order_attributes_together(spark, medium):
+    rows = orders.add_order_attributes(spark, medium).collect()
+    n = len(rows)
+    assert n == read_table(spark, medium, "order_export").count()
+    assert len({r.payment_txn_id for r in rows}) == n
+    assert all((r.failure_reason != "") == (r.payment_txn_success == "N") for r in rows)
+    assert all(1 <= r.qty <= 5 and r.ecommerce_website_name == "shop.example.com" for r in rows)
+    weekday = [r for r in rows if r.datetime.weekday() < 5]
+    evening = sum(18 <= r.datetime.hour <= 21 for r in weekday)
+    assert within_4se(evening, len(weekday), 0.5)
+    cards = sum(r.payment_type == "Card" for r in rows)
+    assert within_4se(cards, n, 0.4)

@@ -15,7 +15,7 @@ from kibble.config import OrderConfig
 from kibble.functions.text import classify_keywords
 from kibble.functions.timeparts import ntz, seasonal_adjust
 from kibble.operators import assign, faults, recurrence
-from kibble.operators.keys import SMALL_BOUND, dense_ids, index_copies, row_key_columns
+from kibble.operators.keys import SMALL_BOUND, dense_ids, index_copies, row_hashes, row_key_columns
 from kibble.operators.relational import except_distinct, filter_until, lookup_join
 from kibble.operators.sampling import resample_poisson, sample_fraction
 from kibble.plans.catalog import catalog_pools, latest_per_sku
@@ -206,9 +206,13 @@ def check_order_integrity(spark: SparkSession, base_dir: str, cfg: OrderConfig =
         F.sum(F.when(F.col("sku").isNull(), 1).otherwise(0)).alias("unknown_product"),
         F.sum(F.when(F.col("price").isNull(), 1).otherwise(0)).alias("null_price"),
     )
-    # Whole-row distinct count and late rows enter as scalar subqueries.
+    # Whole rows are compared by two 64-bit hashes (with their NULL positions), so the
+    # distinct count shuffles 16 bytes per row instead of every column.
+    h1, h2 = row_hashes(list(ORDER_COLUMNS))
+    distinct_rows = o.select(h1.alias("_h1"), h2.alias("_h2")).distinct()
+    # Distinct-row count and late rows enter as scalar subqueries.
     r = row_rules.withColumns({
-        "d_rows": o.distinct().select(F.count(F.lit(1))).scalar(),
+        "d_rows": distinct_rows.select(F.count(F.lit(1))).scalar(),
         "late_row": late_rows(o).select(F.count(F.lit(1))).scalar(),
     })
     return r.select(F.explode(F.array(

@@ -28,6 +28,16 @@ def _copies_in(df: DataFrame, start: Column, stop: Column) -> DataFrame:
     return df.withColumn(COPY, F.explode(F.sequence(start, stop - F.lit(1))))
 
 
+def row_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of the values in ``columns``. Spark's hash skips
+    NULLs, so a mask of which columns are NULL is hashed too: rows that differ only in
+    where their NULLs are still hash apart."""
+    cols = [F.col(c) for c in columns]
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    # The second hash starts from a salt, which makes it independent of the first.
+    return F.xxhash64(mask, *cols), F.xxhash64(F.lit("row-key-salt"), mask, *cols)
+
+
 def index_copies(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``df`` with ``_row_hash``, ``_row_hash2`` (two independent 64-bit hashes of
     ``columns``, by default all) and ``_copy`` (0..k-1 among the k rows with equal
@@ -41,10 +51,8 @@ def index_copies(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequ
     """
     cols = list(columns or df.columns)
     kept = list(keep) if keep is not None else cols
-    key_cols = [F.col(c) for c in cols]
-    # The second hash starts from a salt, which makes it independent of the first.
-    second = F.xxhash64(F.lit("row-key-salt"), *key_cols)
-    hashed = df.select(*kept, F.xxhash64(*key_cols).alias(ROW_HASH), second.alias(ROW_HASH2))
+    first, second = row_hashes(cols)
+    hashed = df.select(*kept, first.alias(ROW_HASH), second.alias(ROW_HASH2))
     group = [*kept, ROW_HASH, ROW_HASH2]
     counted = hashed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     small = _copies_in(counted.where(F.col("_n") <= COPY_CHUNK), F.lit(0).cast("long"), F.col("_n"))

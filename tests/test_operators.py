@@ -185,3 +185,12 @@ def test_product_pools_paths_agree(spark, monkeypatch):
     sizes = {(p, n) for p, _, _, n in small}
     assert ("all", 40) in sizes
     assert all(sorted(i for q, _, i, _ in small if q == p) == list(range(n)) for p, n in sizes)
+
+
+def test_row_hashes_see_null_positions(spark):
+    from kibble.operators.keys import row_hashes
+
+    df = spark.createDataFrame([(None, "a"), ("a", None), ("a", None)], "x string, y string")
+    h1, h2 = row_hashes(["x", "y"])
+    got = [(r.a, r.b) for r in df.select(h1.alias("a"), h2.alias("b")).collect()]
+    assert got[0] != got[1] and got[1] == got[2]

@@ -108,3 +108,25 @@ def test_late_rows_paths_agree(spark, odd, monkeypatch):
     monkeypatch.setattr(order_jobs, "SMALL_BOUND", 0)
     assert sorted(map(tuple, order_jobs.late_export_rows(spark, odd).collect())) == small
     assert small
+
+
+def test_catalog_quarantine_table(spark, odd):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp") + "/catalog"
+    checks = catalog.validate_catalog_rows(spark, odd, quarantine_path=path)
+    bad = spark.read.parquet(path)
+    assert bad.count() == checks.where(F.col("sku_invalid") | F.col("price_unreadable")).count()
+    assert {"sku", "name", "price", "breadcrumb", "scraped_at"} <= set(bad.columns)
+
+
+def test_order_quarantine_table(spark, odd):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp") + "/orders"
+    clean = orders.quarantine_faulty_orders(spark, odd, quarantine_path=path)
+    bad = spark.read.parquet(path)
+    assert clean.count() + bad.count() == read_table(spark, odd, "order_export").count()
+    reasons = [tuple(r.reasons) for r in bad.select("reasons").collect()]
+    order = ["country", "qty", "category", "payment"]
+    assert all(r and list(r) == sorted(r, key=order.index) for r in reasons)

@@ -28,17 +28,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     stars = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
     stars = materialize(stars, spark, "component_edges")
-    before = None
-    while True:
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _smallest_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        large = large.unionByName(_smallest_neighbour(both).where("b = least AND b < a").select("a", "b")).distinct()
-        near = _smallest_neighbour(large)
-        small = near.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        stars = materialize(small.unionByName(near.select("a", F.col("least").alias("b"))).distinct(), spark, "component_edges")
-        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before = now
+    while not _is_done(stars):
+        both = stars.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
+        large = (_smallest_neighbour(both).where("b > a OR b = least")
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "least").alias("b")).distinct())
+        small = (_smallest_neighbour(large)
+                 .select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct())
+        stars = materialize(small, spark, "component_edges")
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _is_done(stars: DataFrame) -> bool:
+    """Whether every node points at one other, which points at none."""
+    parents = stars.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("parent"))
+    mixed = parents.groupBy("node").agg((F.min("parent") != F.max("parent")).alias("mixed"))
+    return not mixed.agg(F.bool_or("mixed")).first()[0]

@@ -245,3 +245,15 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def find_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Classes of documents whose three-word shingles are at least 90 % the same."""
     return jaccard_classes(spark.read.parquet(f"{tables}/documents.parquet"), words=3, percent=90)
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each class of near copies, the one with the smallest
+    ``doc_id``. Of rows that repeat that id one stays. Documents without words are no copies of
+    each other and stay."""
+    classes = jaccard_classes(docs, words=words, percent=percent)
+    dropped = classes.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    once = left.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))

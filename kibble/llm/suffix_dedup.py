@@ -18,7 +18,7 @@ WINDOW = 200
 ANCHOR = 64
 # Contexts of one anchor that are sorted together, and bytes per suffix array.
 GROUP = 1024
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 14
 
 
 def _leftmost_least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -97,24 +97,25 @@ def repeated_starts(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows within groups of contexts, which arrive together. A group that is only a
-    part of an anchor's contexts also returns its other windows, to be compared between parts."""
+    part of an anchor's contexts also returns each distinct window once, to be compared between parts."""
     def solve(rows: list[dict]) -> pa.RecordBatch:
         piece, offset, repeated, hashes = repeated_starts([r["bytes"] for r in rows])
-        several = np.array([r["parts"] > 1 for r in rows])[piece]
-        keep = np.flatnonzero(several | (repeated & np.array([r["times"] == 1 for r in rows])[piece]))
-        keep = keep[np.lexsort((offset[keep], piece[keep]))]
-        piece, offset, repeated, hashes, several = piece[keep], offset[keep], repeated[keep], hashes[keep], several[keep]
-        # Repeated windows side by side become one interval, unless other parts need them singly.
-        new = np.ones(len(keep), bool)
-        new[1:] = (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1) | several[1:]
+        known, several = np.array([r["times"] > 1 for r in rows]), np.array([r["parts"] > 1 for r in rows])
+        keys, begins, parts = (np.array([r[name] for r in rows], np.int64) for name in ("text_key", "begin", "part"))
+        found = np.flatnonzero(repeated & ~known[piece])
+        found = found[np.lexsort((offset[found], piece[found]))]
+        new = np.ones(len(found), bool)  # repeated windows side by side become one interval
+        new[1:] = (piece[found][1:] != piece[found][:-1]) | (offset[found][1:] != offset[found][:-1] + 1)
         first = np.flatnonzero(new)
-        last = np.append(first[1:], len(keep))[: len(first)] - 1
-        at = piece[first]
+        last = np.append(first[1:], len(found))[: len(first)] - 1
+        single = np.flatnonzero(several[piece])
+        single = single[np.unique(hashes[single], return_index=True)[1]]
+        at = piece[np.concatenate([found[first], single])]
         return pa.record_batch({
-            "text_key": pa.array(np.array([r["text_key"] for r in rows], np.int64)[at]),
-            "begin": pa.array(np.array([r["begin"] for r in rows], np.int64)[at] + offset[first]),
-            "length": pa.array((offset[last] - offset[first] + WINDOW).astype(np.int32)), "repeated": pa.array(repeated[first]),
-            "window": pa.array(hashes[first].view(np.int64), mask=~several[first]), "part": pa.array(np.array([r["part"] for r in rows], np.int64)[at])})
+            "text_key": pa.array(keys[at]), "begin": pa.array(begins[at] + offset[np.concatenate([found[first], single])]),
+            "length": pa.array(np.concatenate([offset[found[last]] - offset[found[first]] + WINDOW, np.full(len(single), WINDOW)]).astype(np.int32)),
+            "window": pa.array(np.concatenate([np.zeros(len(first), np.int64), hashes[single].view(np.int64)]), mask=np.arange(len(at)) < len(first)),
+            "part": pa.array(parts[at])})
 
     held, size, last = [], 0, None
     for batch in batches:
@@ -148,12 +149,12 @@ def repeated_intervals(rows: DataFrame) -> DataFrame:
     cut = (rows.alias("r").join(wanted, F.expr("r.text_key = w.text_key AND r.id <=> w.id")).select("r.text_key", "text", "wanted")
            .mapInArrow(_cut, "text_key long, anchor long, begin long, length int, times long, part long, parts long, bytes binary"))
     solved = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
-        _sort_contexts, "text_key long, begin long, length int, repeated boolean, window long, part long")
+        _sort_contexts, "text_key long, begin long, length int, window long, part long")
     solved = materialize(solved, spark, "sorted_contexts")
     between = solved.where("window IS NOT NULL")
     shared = between.groupBy("window").agg((F.min("part") != F.max("part")).alias("shared")).where("shared")
     across = between.join(shared, "window", "left_semi")
-    return whole.unionByName(solved.where("repeated").select(whole.columns)).unionByName(across.select(whole.columns)).distinct()
+    return whole.unionByName(solved.where("window IS NULL").select(whole.columns)).unionByName(across.select(whole.columns)).distinct()
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:

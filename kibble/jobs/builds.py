@@ -15,7 +15,7 @@ from kibble.config import BuildConfig
 from kibble.plans import orders as plans
 from kibble.plans.catalog import build_products, catalog_pools
 from kibble.plans.customers import build_customers
-from kibble.plans.locations import build_locations, location_bound
+from kibble.plans.locations import build_locations
 from kibble.session import materialize, scratch_path
 from kibble.sources import csv as csv_io
 from kibble.sources.tables import (
@@ -35,7 +35,7 @@ def prepare_inputs(spark: SparkSession, catalog: DataFrame, us: DataFrame, ca: D
     """(customers, products, pools), the first and last written to the checkpoint folder."""
     locations = build_locations(us, ca, world, cfg.locations)
     customers = materialize(
-        build_customers(names, locations, cfg.orders, location_bound(cfg.locations), name_col),
+        build_customers(names, locations, cfg.orders, name_col),
         spark, "customers")
     products = build_products(catalog)
     pools = materialize(catalog_pools(catalog), spark, "product_pools")
@@ -93,7 +93,7 @@ def run_dataset_build(spark: SparkSession, catalog_csv: str, us_csv: str, ca_csv
     csv_io.write_csv(final.orderBy("order_id"), out_csv)
     rows = final.count()
     log.info("wrote %d order rows to %s", rows, out_csv)
-    return final, rows
+    return final.orderBy("order_id"), rows
 
 
 def export_orders_csv(spark: SparkSession, base_dir: str, out_path: str | None = None,

@@ -9,7 +9,7 @@ from kibble.operators.keys import row_key_columns
 from kibble.operators.sampling import sample_exact_n, sample_n
 from kibble.plans import customers as plans
 from kibble.jobs.cities import city_tables
-from kibble.plans.locations import build_locations, location_bound
+from kibble.plans.locations import build_locations
 from kibble.sources.tables import read_table
 
 
@@ -33,12 +33,11 @@ def assign_customer_cities(spark: SparkSession, base_dir: str, cfg: BuildConfig
     """Every name row with a location drawn uniformly from the location table."""
     locations = build_locations(*city_tables(spark, base_dir), cfg.locations)
     rows = plans.name_rows(_names(spark, base_dir))
-    placed = plans.assign_locations(rows, locations, cfg.orders.seed, "names.city", row_key_columns(),
-                                    location_bound(cfg.locations))
+    placed = plans.assign_locations(rows, locations, cfg.orders.seed, "names.city", row_key_columns())
     return placed.select("customer_name", "city", "country")
 
 
 def build_customers(spark: SparkSession, base_dir: str, cfg: BuildConfig = BuildConfig()) -> DataFrame:
     """Sampled names with a location and a unique customer id."""
     locations = build_locations(*city_tables(spark, base_dir), cfg.locations)
-    return plans.build_customers(_names(spark, base_dir), locations, cfg.orders, location_bound(cfg.locations))
+    return plans.build_customers(_names(spark, base_dir), locations, cfg.orders)

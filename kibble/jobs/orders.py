@@ -15,7 +15,7 @@ from kibble.config import OrderConfig
 from kibble.functions.text import classify_keywords
 from kibble.functions.timeparts import ntz, seasonal_adjust
 from kibble.operators import assign, faults, recurrence
-from kibble.operators.keys import SMALL_BOUND, dense_ids, index_copies, row_hashes, row_key_columns
+from kibble.operators.keys import dense_ids, index_copies, row_hashes, row_key_columns
 from kibble.operators.relational import except_distinct, filter_until, lookup_join
 from kibble.operators.sampling import resample_poisson, sample_fraction
 from kibble.plans.catalog import catalog_pools, latest_per_sku
@@ -201,10 +201,10 @@ def check_order_integrity(spark: SparkSession, base_dir: str, cfg: OrderConfig =
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("order_id").alias("d_order"),
         F.count_distinct("payment_txn_id").alias("d_txn"),
-        F.sum(F.when(mismatch, 1).otherwise(0)).alias("reason_mismatch"),
-        F.sum(F.when(out_of_span, 1).otherwise(0)).alias("out_of_span"),
-        F.sum(F.when(F.col("sku").isNull(), 1).otherwise(0)).alias("unknown_product"),
-        F.sum(F.when(F.col("price").isNull(), 1).otherwise(0)).alias("null_price"),
+        F.count_if(mismatch).alias("reason_mismatch"),
+        F.count_if(out_of_span).alias("out_of_span"),
+        F.count_if(F.col("sku").isNull()).alias("unknown_product"),
+        F.count_if(F.col("price").isNull()).alias("null_price"),
     )
     # Whole rows are compared by two 64-bit hashes (with their NULL positions), so the
     # distinct count shuffles 16 bytes per row instead of every column.
@@ -232,25 +232,15 @@ def late_rows(orders: DataFrame) -> DataFrame:
     """Rows for which some row with a smaller ``order_id`` has a later ``datetime``, with
     ``latest_before``, the latest time among smaller ids.
 
-    Times are first reduced to one row per id and written. Up to ``SMALL_BOUND`` ids, one
-    ordered window gives the running maximum. Beyond that, no global window is used: ids
-    are range-partitioned; each partition's maximum is taken, a prefix maximum over that
+    Times are first reduced to one row per id. No global window is used: ids are
+    range-partitioned; each partition's maximum is taken, a prefix maximum over that
     one-row-per-partition table is broadcast back, and each id compares itself with the
     larger of that prefix and its partition's own running maximum.
     """
     spark = orders.sparkSession
     x = orders.select("order_id", "datetime").where(F.col("order_id").isNotNull())
     # Rows with one order_id share their predecessors; keep the latest time per id first.
-    per_id = materialize(
-        x.groupBy("order_id").agg(F.max("datetime").alias("max_dt"), F.min("datetime").alias("min_dt")),
-        spark, "late_rows_ids")
-    if per_id.count() <= SMALL_BOUND:
-        # One row per id and at most SMALL_BOUND of them: one ordered window suffices.
-        w_all = Window.orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
-        late_ids = (per_id.withColumn("latest_before", F.max("max_dt").over(w_all))
-                          .where(F.col("latest_before") > F.col("min_dt")).select("order_id", "latest_before"))
-        flagged = x.join(late_ids, "order_id").where(F.col("latest_before") > F.col("datetime"))
-        return flagged.select("order_id", "datetime", "latest_before")
+    per_id = x.groupBy("order_id").agg(F.max("datetime").alias("max_dt"), F.min("datetime").alias("min_dt"))
     ranged = (per_id.repartitionByRange("order_id").sortWithinPartitions("order_id")
                     .withColumn("_pid", F.spark_partition_id()))
     # Written once so that the running maxima and the per-partition maxima see the same

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from kibble.config import ALL_POOL, POOL_CATEGORIES, AffinityRule
 from kibble.functions.draws import uniform, uniform_int, weighted_index, weighted_label
 from kibble.functions.timeparts import is_weekday, midnight, ntz, plus_seconds
-from kibble.operators.keys import SMALL_BOUND, dense_ids
+from kibble.operators.keys import dense_ids
 from kibble.session import materialize
 
-# Largest proven row count of a dimension that is broadcast to every task.
-BROADCAST_ROWS = 1_000_000
 
 
 def assign_dimension(
@@ -28,23 +26,19 @@ def assign_dimension(
     stream: str,
     keys: Sequence[str],
     columns: Sequence[str],
-    size_bound: int | None = None,
 ) -> DataFrame:
     """Give every row of ``df`` one row of ``dim``, uniformly and with replacement, and add
     that row's ``columns``. ``dim`` is numbered densely (by all its columns, a total order
     up to identical rows) and each row of ``df`` joins on ``floor(u * size)``.
 
-    ``size_bound`` is a proven maximum row count of ``dim``; a small one lets ``dim`` be
-    numbered in one task and broadcast. Without it the join strategy is left to Spark.
+    Whether the join broadcasts is left to Spark, which knows the sizes.
     """
-    small = size_bound is not None and size_bound <= BROADCAST_ROWS
     order = [F.col(c).asc_nulls_first() for c in dim.columns]
-    indexed = dense_ids(dim, order, "_dim_idx", size_bound=size_bound).select("_dim_idx", *columns)
+    indexed = dense_ids(dim, order, "_dim_idx").select("_dim_idx", *columns)
     size = dim.select(F.count(F.lit(1))).scalar()
     pick = F.floor(uniform(seed, stream, *keys) * size).cast("long")
     left = df.withColumn("_dim_idx", pick)
-    right = F.broadcast(indexed) if small else indexed
-    return left.join(right, "_dim_idx", "left").drop("_dim_idx")
+    return left.join(indexed, "_dim_idx", "left").drop("_dim_idx")
 
 
 def random_timestamp(df: DataFrame, out: str, start: datetime, end: datetime, seed: int, stream: str,
@@ -105,26 +99,16 @@ def product_pools(products: DataFrame, sku_col: str = "product_id", category_col
 
     Output: ``pool``, ``product_id``, ``pool_index`` (0..size-1 within the pool, by SKU) and
     ``pool_size``. A SKU joins a pool if any of its rows qualifies; NULL SKUs are left out.
-    The distinct memberships are written to the checkpoint folder and counted. Up to
-    ``SMALL_BOUND`` of them are numbered by a window per pool (the count bounds every pool);
-    more are ranked globally by range partitioning, so a pool as large as the catalog is
-    still spread over many tasks.
+    Memberships are ranked together by range partitioning, so a pool as large as the catalog is
+    spread over many tasks.
     """
-    spark = products.sparkSession
     cat = F.col(category_col)
     tags = [F.lit(ALL_POOL)] + [F.when(cat.isin(*cats), F.lit(name)) for name, cats in pools]
-    members = materialize(
+    members = (
         products.where(F.col(sku_col).isNotNull())
                 .select(F.col(sku_col).alias("product_id"), F.explode(F.array(*tags)).alias("pool"))
                 .where(F.col("pool").isNotNull())
-                .distinct(),
-        spark, "pool_members")
-    if members.count() <= SMALL_BOUND:
-        per_pool = Window.partitionBy("pool")
-        return members.select(
-            "pool", "product_id",
-            (F.row_number().over(per_pool.orderBy("product_id")) - 1).cast("long").alias("pool_index"),
-            F.count(F.lit(1)).over(per_pool).alias("pool_size"))
+                .distinct())
     ranked = dense_ids(members, [F.col("pool"), F.col("product_id")], "_gid")
     bounds = ranked.groupBy("pool").agg(F.min("_gid").alias("_start"), F.count(F.lit(1)).alias("pool_size"))
     return (ranked.join(F.broadcast(bounds), "pool")

@@ -70,24 +70,16 @@ def row_key_columns() -> list[str]:
     return [ROW_HASH, ROW_HASH2, COPY]
 
 
-# Inputs with a proven row bound up to this size are numbered by one ordered window.
-SMALL_BOUND = 1_000_000
-
-
 def dense_ids(
     df: DataFrame,
     order_by: Sequence[Column | str],
     id_col: str,
     num_partitions: int | None = None,
-    size_bound: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = 0..n-1 following ``order_by``; ``order_by`` must be a total order up
     to identical rows (end it with a unique key).
 
-    When the caller proves that ``df`` has at most ``SMALL_BOUND`` rows (``size_bound``),
-    one ordered ``row_number`` window numbers them in a single task.
-
-    Otherwise rows are range-partitioned on the key (Spark samples the bounds), sorted
+    Rows are range-partitioned on the key (Spark samples the bounds), sorted
     inside each partition and given their partition number and position. That layout is
     written to the shared checkpoint folder before it is used twice (for the per-partition
     counts and for the ids): range bounds come from a sample whose outcome may vary between
@@ -96,8 +88,6 @@ def dense_ids(
     place.
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if size_bound is not None and size_bound <= SMALL_BOUND:
-        return df.withColumn(id_col, (F.row_number().over(Window.orderBy(*keys)) - 1).cast("long"))
     spark = df.sparkSession
     # Without a fixed count, adaptive execution may merge adjacent range partitions to a
     # sensible size; merged partitions stay in key order, and the ids come from this one

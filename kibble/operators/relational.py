@@ -13,10 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kibble.operators.keys import dense_ids
 
-# Above this many rows a top-k is computed by ranking instead of a single-task merge.
-TAKE_ORDERED_LIMIT = 100_000
 
 
 def conform_columns(
@@ -87,12 +84,9 @@ def sort_rows(df: DataFrame, by: Sequence[Column | str]) -> DataFrame:
 
 def top_k(df: DataFrame, by: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``by`` (NULL below every value); ties at the cut are
-    resolved by ``tie_break`` ascending. Small ``k`` plans as a bounded per-task heap
-    (``TakeOrderedAndProject``); large ``k`` ranks rows with ``dense_ids`` instead."""
+    resolved by ``tie_break`` ascending."""
     keys = [F.col(by).desc_nulls_last(), *[F.col(t).asc_nulls_first() for t in tie_break]]
-    if k <= TAKE_ORDERED_LIMIT:
-        return df.orderBy(*keys).limit(k)
-    return dense_ids(df, keys, "_rank").where(F.col("_rank") < k).drop("_rank")
+    return df.orderBy(*keys).limit(k)
 
 
 def union_all(*dfs: DataFrame, by_name: bool = True) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from kibble.functions.draws import poisson_count, uniform
 from kibble.operators.keys import dense_ids
-from kibble.operators.relational import TAKE_ORDERED_LIMIT
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int, stream: str, keys: Sequence[str]) -> DataFrame:
@@ -25,8 +24,6 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int, stream: str, keys
 def _smallest_draws(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
     """The ``n`` rows of ``df`` with the smallest ``_u`` (ties broken by ``keys``)."""
     order = [F.col("_u").asc(), *[F.col(k).asc_nulls_first() for k in keys]]
-    if n <= TAKE_ORDERED_LIMIT:
-        return df.orderBy(*order).limit(n)
     return dense_ids(df, order, "_rank").where(F.col("_rank") < n).drop("_rank")
 
 
@@ -46,13 +43,11 @@ def sample_n(df: DataFrame, n: int, seed: int, stream: str, keys: Sequence[str])
 
 def sample_exact_n(df: DataFrame, n: int, seed: int, stream: str, keys: Sequence[str]) -> DataFrame:
     """Exactly ``min(n, count)`` rows, each row equally likely: the rows with the smallest
-    keyed draws. For large ``n`` candidates are drawn in rounds of growing rate until
+    keyed draws. Candidates are drawn in rounds of growing rate until
     there are at least ``n`` of them, and only the candidates are ranked."""
     if n <= 0:
         return df.limit(0)
     x = df.withColumn("_u", uniform(seed, stream, *keys))
-    if n <= TAKE_ORDERED_LIMIT:
-        return _smallest_draws(x, n, keys).drop("_u")
     total = df.count()
     if total <= n:
         return df

@@ -19,20 +19,19 @@ def name_rows(names: DataFrame, name_col: str = "name") -> DataFrame:
 
 
 def assign_locations(people: DataFrame, locations: DataFrame, seed: int, stream: str,
-                     keys: list[str], size_bound: int | None) -> DataFrame:
-    """Add ``city`` and ``country`` of one location drawn uniformly per row. The location
-    table is broadcast only when ``size_bound`` (its proven maximum row count) is small."""
+                     keys: list[str]) -> DataFrame:
+    """Add ``city`` and ``country`` of one location drawn uniformly per row."""
     return assign_dimension(people, locations.select("city", "population", "country"), seed, stream,
-                            keys, ["city", "country"], size_bound=size_bound)
+                            keys, ["city", "country"])
 
 
 def build_customers(names: DataFrame, locations: DataFrame, cfg: OrderConfig,
-                    location_bound: int | None = None, name_col: str = "name") -> DataFrame:
+                    name_col: str = "name") -> DataFrame:
     """Up to ``customer_cap`` names sampled without replacement at rate cap / count, each
     with a uniformly drawn location and a unique dense ``customer_id``."""
     rows = name_rows(names, name_col)
     keys = row_key_columns()
     sampled = sample_n(rows, cfg.customer_cap, cfg.seed, "customers.sample", keys)
-    placed = assign_locations(sampled, locations, cfg.seed, "customers.city", keys, location_bound)
-    numbered = dense_ids(placed, [F.col(k) for k in keys], "customer_id", size_bound=cfg.customer_cap)
+    placed = assign_locations(sampled, locations, cfg.seed, "customers.city", keys)
+    numbered = dense_ids(placed, [F.col(k) for k in keys], "customer_id")
     return numbered.select("customer_name", "city", "country", "customer_id")

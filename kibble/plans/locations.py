@@ -51,8 +51,3 @@ def build_locations(us: DataFrame, ca: DataFrame, world: DataFrame,
     world_top = conform_world(top_places(filter_in(world, "country", cfg.world_countries), cfg.world_k))
     stacked = union_all(us_top, ca_top, world_top, by_name=True)
     return sort_rows(stacked, [F.col("population").desc_nulls_last(), F.col("country"), F.col("city")])
-
-
-def location_bound(cfg: LocationConfig) -> int:
-    """Largest possible row count of ``build_locations``."""
-    return cfg.us_k + cfg.ca_k + cfg.world_k

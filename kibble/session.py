@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test, a fresh folder is made and set as the
+    When a session in local mode names none, as in a test, a fresh folder is made and set as the
     checkpoint directory, so ``DataFrame.checkpoint`` works too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="kibble-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _QUOTING = {"quote": '"', "escape": '"'}
@@ -30,10 +31,15 @@ def read_csv_multiline(spark: SparkSession, path: str, schema: T.StructType | No
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A headed CSV read with a declared schema, or with inferred types when none is given."""
-    reader = spark.read.options(header=True, **_QUOTING, **_READ_NULLS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    """A headed CSV read with a declared schema, or with inferred types when none is given.
+    Quoted values may hold line breaks, and whole numbers may be written with decimals (``4721.0``)."""
+    reader = spark.read.options(header=True, multiLine=True, **_QUOTING, **_READ_NULLS)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    whole = {f.name for f in schema if isinstance(f.dataType, T.LongType)}
+    text = T.StructType([T.StructField(f.name, T.StringType() if f.name in whole else f.dataType, True) for f in schema])
+    return reader.schema(text).csv(path).select(*[
+        F.col(c).try_cast("decimal(38,6)").cast("long").alias(c) if c in whole else F.col(c) for c in schema.fieldNames()])
 
 
 def read_csv_headerless(

@@ -27,6 +27,7 @@ from kibble.streaming.sinks import (
     VersionedTable,
     append_to_files,
     merge_into,
+    read_or_empty,
     replace_keys,
     run_to_end,
     table_stream,
@@ -104,10 +105,7 @@ def run_inject_faults(spark: SparkSession, folder: str, out_dir: str, file_glob:
         keyed.unpersist()
 
     run_to_end(write_each_batch(s, handle, ckpt))
-    try:
-        return spark.read.schema(ORDER_SCHEMA).parquet(data).select(*ORDER_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], ORDER_SCHEMA)
+    return read_or_empty(spark, data, ORDER_SCHEMA)
 
 
 def run_latest_catalog(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "*.parquet",
@@ -158,13 +156,7 @@ def run_quarantine_orders(spark: SparkSession, folder: str, out_dir: str, file_g
     run_to_end(write_each_batch(s, route, ckpt))
     empty_bad = T.StructType([*ORDER_SCHEMA.fields, T.StructField("reasons", T.ArrayType(T.StringType()), True)])
 
-    def read(path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return spark.read.parquet(path).select(*schema.fieldNames())
-        except Exception:
-            return spark.createDataFrame([], schema)
-
-    return read(clean_path, ORDER_SCHEMA), read(bad_path, empty_bad)
+    return read_or_empty(spark, clean_path, ORDER_SCHEMA), read_or_empty(spark, bad_path, empty_bad)
 
 
 DAILY_SCHEMA = T.StructType([

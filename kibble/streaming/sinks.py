@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +24,24 @@ _LOG_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType(), False),
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (those matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Parquet files arriving in ``folder`` as a stream: files that match ``file_glob``, and part
+    files in folders that do."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A plain name is written as a pattern too, so that it may be a file or a folder.
+    pattern = file_glob if any(c in file_glob for c in "*?[{") else f"{file_glob[:-1]}[{file_glob[-1]}]"
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty if there is none yet. Any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -66,10 +80,7 @@ class VersionedTable:
         return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits")
-        except Exception:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return read_or_empty(self.spark, f"{self.path}/_commits", _LOG_SCHEMA)
 
     def versions(self, before: int | None = None, buckets: list[int] | None = None) -> dict[int, int]:
         """Newest committed version of each bucket (at most ``buckets`` rows reach the driver)."""

@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import types as T
+
 from kibble.sources import csv as csv_io
 from kibble.sources.tables import CATALOG_TEXT_SCHEMA, read_table
 from kibble.jobs import builds
@@ -41,3 +43,10 @@ def test_headerless_names(spark, odd):
 def test_order_export_round_trip(spark, odd):
     back = builds.export_orders_csv(spark, odd)
     assert rows(back.toPandas()) == rows(read_table(spark, odd, "order_export").toPandas())
+
+
+def test_typed_csv_keeps_line_breaks_and_reads_whole_doubles(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('id,name\n4721.0,"two\nlines"\n9007199254740993,b\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    got = {(r.id, r.name) for r in csv_io.read_csv_typed(spark, str(tmp_path / "x.csv"), schema).collect()}
+    assert got == {(4721, "two\nlines"), (9007199254740993, "b")}

@@ -101,13 +101,15 @@ def test_check_order_integrity_has_eight_rules(spark, odd):
     assert got["repeated_order_id"] == len(pdf) - pdf["order_id"].nunique()
 
 
-def test_late_rows_paths_agree(spark, odd, monkeypatch):
-    from kibble.jobs import orders as order_jobs
+def test_late_rows_follow_a_later_time(spark, odd):
+    rows = orders.late_export_rows(spark, odd).collect()
+    assert rows and len(rows) == len(_brute_late(_pdf(spark, odd, "order_export")))
 
-    small = sorted(map(tuple, order_jobs.late_export_rows(spark, odd).collect()))
-    monkeypatch.setattr(order_jobs, "SMALL_BOUND", 0)
-    assert sorted(map(tuple, order_jobs.late_export_rows(spark, odd).collect())) == small
-    assert small
+
+def _brute_late(pdf):
+    latest = pdf.groupby("order_id")["datetime"].max().sort_index().cummax().shift()
+    known = pdf[pdf["order_id"].notna()]
+    return known[known["order_id"].map(latest) > known["datetime"]]
 
 
 def test_catalog_quarantine_table(spark, odd):

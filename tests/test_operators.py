@@ -27,13 +27,6 @@ def test_top_k_ties_and_nulls(spark):
     assert got == [(1, 9), (2, 5)]
 
 
-def test_top_k_large_k_path_matches_small_k(spark, monkeypatch):
-    df = spark.range(0, 300).select(F.col("id"), (F.col("id") % 17).alias("population"))
-    expected = sorted(r.id for r in top_k(df, "population", 50, ["id"]).collect())
-    monkeypatch.setattr("kibble.operators.relational.TAKE_ORDERED_LIMIT", 10)
-    assert sorted(r.id for r in top_k(df, "population", 50, ["id"]).collect()) == expected
-
-
 def test_except_distinct_is_a_set_difference(spark):
     left = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "x string")
     right = spark.createDataFrame([("b",)], "x string")
@@ -100,10 +93,9 @@ def test_sample_n_returns_all_of_a_small_input(spark):
     assert sample_n(df.limit(0), 4000, 1, "s", ["id"]).count() == 0
 
 
-def test_sample_exact_n_is_exact_in_both_paths(spark, monkeypatch):
+def test_sample_exact_n_is_exact(spark):
     df = spark.range(5000)
     assert sample_exact_n(df, 123, 3, "s", ["id"]).count() == 123
-    monkeypatch.setattr("kibble.operators.sampling.TAKE_ORDERED_LIMIT", 10)
     got = sample_exact_n(df, 123, 3, "s", ["id"])
     assert got.count() == 123 and got.distinct().count() == 123
 
@@ -170,7 +162,7 @@ def test_dense_ids_when_partitions_are_merged(spark):
     assert all((a.t, a.id) < (b.t, b.id) for a, b in zip(by_id, by_id[1:]))
 
 
-def test_product_pools_paths_agree(spark, monkeypatch):
+def test_product_pools_number_each_pool(spark):
     from kibble.operators import assign
 
     rows = [(str(i % 40), c) for i, c in enumerate(["food", "toys", "gift", "fish", "treats", "other"] * 30)]
@@ -180,8 +172,6 @@ def test_product_pools_paths_agree(spark, monkeypatch):
         return sorted(map(tuple, assign.product_pools(products).collect()))
 
     small = collect()
-    monkeypatch.setattr(assign, "SMALL_BOUND", 0)
-    assert collect() == small
     sizes = {(p, n) for p, _, _, n in small}
     assert ("all", 40) in sizes
     assert all(sorted(i for q, _, i, _ in small if q == p) == list(range(n)) for p, n in sizes)

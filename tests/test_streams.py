@@ -117,3 +117,10 @@ def test_replayed_batch_replaces_partial_output(spark, small):
     table.write_version(0, wrong, touched)
     daily = streams.run_daily_order_counts(spark, folder, out)
     assert daily.agg(F.sum("orders")).first()[0] == read_table(spark, small, "order_export").count()
+
+
+def test_a_table_of_part_files_streams_whole(spark, odd, tmp_path):
+    table = spark.read.parquet(f"{odd}/order_export.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "order_export.parquet"))
+    got = streams.stream_daily_order_counts(spark, str(tmp_path)).groupBy().sum("orders").first()[0]
+    assert got == table.count()

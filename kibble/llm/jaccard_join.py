@@ -253,7 +253,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     each other and stay."""
     classes = jaccard_classes(docs, words=words, percent=percent)
     dropped = classes.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Rows of one id meet in the join anyway, so numbering them there shuffles no text again.
     left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    once = left.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    return left.withColumn("_copy", F.row_number().over(order)).where("_copy = 1 OR doc_id IS NULL").select(docs.columns)

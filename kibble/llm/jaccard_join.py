@@ -17,7 +17,7 @@ from kibble.session import materialize
 # A size band reaches from its lower bound to this many times as much.
 BAND_RATIO = 1.5
 # Sets and hashes that one tile may hold. A tile pair is compared in one task.
-TILE_SETS = 512
+TILE_SETS = 4096
 TILE_HASHES = 2_000_000
 # Parts of sets that are worked on at once.
 CELLS = 2_000_000

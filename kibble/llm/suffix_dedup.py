@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.llm.suffix_array import suffix_array
@@ -19,6 +19,8 @@ ANCHOR = 64
 # Contexts of one anchor that are sorted together, and bytes per suffix array.
 GROUP = 1024
 BLOCK_BYTES = 1 << 14
+# Neighbouring windows that are compared at once between parts of a large group.
+STRIDE = 16
 
 
 def _leftmost_least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -34,12 +36,12 @@ def _leftmost_least(keys: np.ndarray, width: int) -> np.ndarray:
 
 def contexts(texts: Texts) -> tuple[np.ndarray, ...]:
     """All windows of some texts, gathered by anchor: (text, anchor hash, context hash, begin,
-    length). Windows that start side by side and share an anchor form one context, the bytes
+    length, place of the anchor in the context). Windows that start side by side and share an anchor form one context, the bytes
     from the first one's start to the last one's end. Equal windows have the same anchor at the
     same place, so a window can only be repeated in a context of an equal anchor."""
     data, offsets = texts.data, texts.offsets
     if len(data) < WINDOW:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     hasher = SpanHasher(data)
     places = np.arange(len(data) - ANCHOR + 1)
     anchors = hasher(places, places + ANCHOR)
@@ -53,17 +55,19 @@ def contexts(texts: Texts) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts))[: len(first)] - 1
     begin, end = starts[first], starts[last] + WINDOW
-    return text[first], anchors[anchor[first]].view(np.int64), hasher(begin, end).view(np.int64), begin - offsets[text[first]], end - begin
+    return (text[first], anchors[anchor[first]].view(np.int64), hasher(begin, end).view(np.int64), begin - offsets[text[first]], end - begin,
+            anchor[first] - begin)
 
 
 def _list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in texts_of(batch.column("text")):
-            text, anchor, context, begin, length = contexts(texts)
+            text, anchor, context, begin, length, at = contexts(texts)
             rows = pa.array(text + texts.first_row)
             yield pa.record_batch({
                 "id": batch.column("id").take(rows), "text_key": batch.column("text_key").take(rows), "anchor": pa.array(anchor),
-                "context": pa.array(context), "begin": pa.array(begin), "length": pa.array(length.astype(np.int32))})
+                "context": pa.array(context), "begin": pa.array(begin), "length": pa.array(length.astype(np.int32)),
+                "at": pa.array(at.astype(np.int32))})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,9 +81,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.repeat(batch.column("text_key")[row], len(found)), *wanted.columns, pa.array(found, pa.binary())], ["text_key", *wanted.schema.names, "bytes"])
 
 
-def repeated_starts(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(piece, offset, repeated, hash) of every window of some byte strings, from one suffix array
-    over all of them. Suffixes that begin with equal windows are neighbours in it."""
+def repeated_starts(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, SpanHasher]:
+    """(first, piece, offset, repeated, hasher) of every window of some byte strings, from one suffix
+    array over all of them. Suffixes that begin with equal windows are neighbours in it. ``first``
+    has the start of each piece in the hashed bytes."""
     sizes = np.array([len(p) for p in pieces])
     first = np.cumsum(sizes + 1) - sizes - 1
     joined = np.frombuffer(b"\0".join(pieces), np.uint8)
@@ -89,33 +94,55 @@ def repeated_starts(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     piece = np.searchsorted(first, order, side="right") - 1
     whole = order + WINDOW <= (first + sizes)[piece]
     order, piece = order[whole], piece[whole]
-    hashes = SpanHasher(joined)(order, order + WINDOW)
+    hasher = SpanHasher(joined)
+    hashes = hasher(order, order + WINDOW)
     same = np.zeros(len(order) + 1, bool)
     same[1:-1] = hashes[1:] == hashes[:-1]
-    return piece, order - first[piece], same[1:] | same[:-1], hashes
+    in_text = np.argsort(order)
+    return first, piece[in_text], (order - first[piece])[in_text], (same[1:] | same[:-1])[in_text], hasher
+
+
+def _runs(*changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run in which none of some columns changes."""
+    new = np.ones(len(changes[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in changes], axis=0)
+    first = np.flatnonzero(new)
+    return first, np.append(first[1:], len(new))[: len(first)] - 1
 
 
 def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows within groups of contexts, which arrive together. A group that is only a
-    part of an anchor's contexts also returns each distinct window once, to be compared between parts."""
+    part of an anchor's contexts also returns its windows in strides, to be compared between parts.
+    A stride is known by the bytes that all its windows have in common."""
     def solve(rows: list[dict]) -> pa.RecordBatch:
-        piece, offset, repeated, hashes = repeated_starts([r["bytes"] for r in rows])
+        first, piece, offset, repeated, hasher = repeated_starts([r["bytes"] for r in rows])
         known, several = np.array([r["times"] > 1 for r in rows]), np.array([r["parts"] > 1 for r in rows])
-        keys, begins, parts = (np.array([r[name] for r in rows], np.int64) for name in ("text_key", "begin", "part"))
+        keys, begins, parts, anchor = (np.array([r[name] for r in rows], np.int64) for name in ("text_key", "begin", "part", "at"))
         found = np.flatnonzero(repeated & ~known[piece])
-        found = found[np.lexsort((offset[found], piece[found]))]
-        new = np.ones(len(found), bool)  # repeated windows side by side become one interval
-        new[1:] = (piece[found][1:] != piece[found][:-1]) | (offset[found][1:] != offset[found][:-1] + 1)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(found))[: len(first)] - 1
+        head, tail = _runs(piece[found], offset[found] - np.arange(len(found)))  # side by side: one interval
+        head, tail, count = found[head], found[tail], len(head)
+
         single = np.flatnonzero(several[piece])
-        single = single[np.unique(hashes[single], return_index=True)[1]]
-        at = piece[np.concatenate([found[first], single])]
+        stride = (anchor[piece[single]] - offset[single]) // STRIDE
+        start, stop = _runs(piece[single], stride)
+        stride, start, stop = stride[start], single[start], single[stop]
+        begin, end = first[piece[start]] + offset[start], first[piece[stop]] + offset[stop] + WINDOW
+        once = np.unique(hasher(begin, end), return_index=True)[1]
+        stride, start, stop, begin, end = (x[once] for x in (stride, start, stop, begin, end))
+        middle = first[piece[start]] + anchor[piece[start]] - stride * STRIDE
+        common = hasher(middle, middle - STRIDE + 1 + WINDOW).view(np.int64)
+        sizes = stop - start + 1
+        ends = np.cumsum(sizes)
+        windows = np.repeat(begin - ends + sizes, sizes) + np.arange(sizes.sum())
+
+        head, tail = np.concatenate([head, start]), np.concatenate([tail, stop])
         return pa.record_batch({
-            "text_key": pa.array(keys[at]), "begin": pa.array(begins[at] + offset[np.concatenate([found[first], single])]),
-            "length": pa.array(np.concatenate([offset[found[last]] - offset[found[first]] + WINDOW, np.full(len(single), WINDOW)]).astype(np.int32)),
-            "window": pa.array(np.concatenate([np.zeros(len(first), np.int64), hashes[single].view(np.int64)]), mask=np.arange(len(at)) < len(first)),
-            "part": pa.array(parts[at])})
+            "text_key": pa.array(keys[piece[head]]), "begin": pa.array(begins[piece[head]] + offset[head]),
+            "length": pa.array((offset[tail] - offset[head] + WINDOW).astype(np.int32)),
+            "stride": pa.array(np.concatenate([np.zeros(count, np.int64), common]), mask=np.arange(len(head)) < count),
+            "windows": pa.ListArray.from_arrays(pa.array(np.concatenate([np.zeros(count + 1, np.int64), ends]).astype(np.int32)),
+                                                pa.array(hasher(windows, windows + WINDOW).view(np.int64))),
+            "part": pa.array(parts[piece[head]])})
 
     held, size, last = [], 0, None
     for batch in batches:
@@ -130,31 +157,40 @@ def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield solve(held)
 
 
+def _in_several_parts(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in more than one part."""
+    keys = rows.groupBy(key).agg((F.min("part") != F.max("part")).alias("several")).where("several").select(key)
+    return rows.join(keys, key, "left_semi")
+
+
 def repeated_intervals(rows: DataFrame) -> DataFrame:
     """Distinct (text_key, begin, length) of stretches in which every window is repeated;
-    ``rows`` has id, text and text_key, a hash of the text."""
+    ``rows`` has id, text and text_key, a hash of the text.
+
+    An anchor may be as common as the corpus is large. Its contexts are therefore only counted
+    with partial aggregates and matched in joins, which Spark splits where they are skewed."""
     spark = rows.sparkSession
-    listed = rows.where(F.octet_length("text") >= WINDOW).mapInArrow(_list_contexts, "id long, text_key long, anchor long, context long, begin long, length int")
-    same, anchor = Window.partitionBy("anchor", "context"), Window.partitionBy("anchor")
-    # One shuffle by anchor serves both windows.
-    counted = (listed.repartition("anchor").withColumn("times", F.count(F.lit(1)).over(same))
-               .withColumn("copy", F.row_number().over(same.orderBy("text_key", "id", "begin")))
-               .withColumn("unclear", (F.min("context").over(anchor) != F.max("context").over(anchor)) & (F.min("times").over(anchor) == 1)))
-    counted = materialize(counted.where("times > 1 OR unclear"), spark, "contexts")
-    whole = counted.where("times > 1").select("text_key", "begin", "length")
-
-    unclear = counted.where("unclear AND copy = 1").withColumn("parts", F.ceil(F.count(F.lit(1)).over(anchor) / GROUP))
-    unclear = unclear.withColumn("part", F.pmod("context", "parts"))
-    wanted = unclear.groupBy("text_key", "id").agg(F.collect_list(F.struct("anchor", "begin", "length", "times", "part", "parts")).alias("wanted")).alias("w")
+    listed = materialize(rows.where(F.octet_length("text") >= WINDOW).mapInArrow(
+        _list_contexts, "id long, text_key long, anchor long, context long, begin long, length int, at int"), spark, "contexts")
+    met = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    met = materialize(listed.join(met, "anchor", "left_semi"), spark, "met_contexts")
+    distinct = materialize(met.groupBy("anchor", "context").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("text_key", "id", "begin", "length", "at")).alias("one")), spark, "distinct_contexts")
+    whole = met.join(distinct.where("times > 1").select("anchor", "context"), ["anchor", "context"], "left_semi").select("text_key", "begin", "length")
+
+    unclear = distinct.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"), F.count(F.lit(1)).alias("n"), F.min("times").alias("least"))
+    unclear = distinct.join(unclear.where("n > 1 AND least = 1").select("anchor", "parts"), "anchor").withColumn("part", F.pmod("context", "parts"))
+    wanted = unclear.groupBy("one.text_key", "one.id").agg(
+        F.collect_list(F.struct("anchor", "one.begin", "one.length", "one.at", "times", "part", "parts")).alias("wanted")).alias("w")
     cut = (rows.alias("r").join(wanted, F.expr("r.text_key = w.text_key AND r.id <=> w.id")).select("r.text_key", "text", "wanted")
-           .mapInArrow(_cut, "text_key long, anchor long, begin long, length int, times long, part long, parts long, bytes binary"))
+           .mapInArrow(_cut, "text_key long, anchor long, begin long, length int, at int, times long, part long, parts long, bytes binary"))
     solved = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
-        _sort_contexts, "text_key long, begin long, length int, window long, part long")
+        _sort_contexts, "text_key long, begin long, length int, stride long, windows array<long>, part long")
     solved = materialize(solved, spark, "sorted_contexts")
-    between = solved.where("window IS NOT NULL")
-    shared = between.groupBy("window").agg((F.min("part") != F.max("part")).alias("shared")).where("shared")
-    across = between.join(shared, "window", "left_semi")
-    return whole.unionByName(solved.where("window IS NULL").select(whole.columns)).unionByName(across.select(whole.columns)).distinct()
+    strides = _in_several_parts(solved.where("stride IS NOT NULL"), "stride")
+    windows = strides.select("text_key", "begin", "part", F.posexplode("windows").alias("place", "window"))
+    across = _in_several_parts(windows, "window").select("text_key", (F.col("begin") + F.col("place")).alias("begin"), F.lit(WINDOW).alias("length"))
+    return whole.unionByName(solved.where("stride IS NULL").select(whole.columns)).unionByName(across).distinct()
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -77,6 +77,26 @@ def test_repeats_match_all_windows(docs, odd_texts):
     assert sum(n for (_, _, gone, _), n in expected.items() if gone)
 
 
+def test_large_groups_of_contexts_are_compared_between_parts(spark, monkeypatch):
+    """Many texts share passages of many lengths around one line, in more contexts than one part holds."""
+    monkeypatch.setattr(suffix_dedup, "GROUP", 16)
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    line, before, after = letters(70), [letters(150) for _ in range(9)], [letters(150) for _ in range(9)]
+    texts = []
+    for _ in range(600):
+        left, right = draw.choice(before)[draw.randint(0, 150):], draw.choice(after)[: draw.randint(0, 150)]
+        texts.append(letters(150) + left + line + right + letters(150))
+    seen = Counter(t[p : p + 200] for t in texts for p in range(len(t) - 199))
+    expected = {}
+    for i, t in enumerate(texts):
+        gone = set().union(*(range(p, p + 200) for p in range(len(t) - 199) if seen[t[p : p + 200]] > 1))
+        expected[i] = "".join(c for p, c in enumerate(t) if p not in gone)
+    rows = suffix_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.text for r in rows} == expected
+    assert sum(r.n_removed > 0 for r in rows) > 100
+
+
 def test_packing_loses_no_token(docs, odd_texts):
     encode = packing.Encoder(packing.rank_file())
     expected = Counter((i, encode(t or "") + b"\1\0\0\0") for i, t in odd_texts)

@@ -160,6 +160,7 @@ def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _in_several_parts(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in more than one part."""
     keys = rows.groupBy(key).agg((F.min("part") != F.max("part")).alias("several")).where("several").select(key)
+    keys = materialize(keys, rows.sparkSession, f"shared_{key}s")
     return rows.join(keys, key, "left_semi")
 
 
@@ -168,18 +169,21 @@ def repeated_intervals(rows: DataFrame) -> DataFrame:
     ``rows`` has id, text and text_key, a hash of the text.
 
     An anchor may be as common as the corpus is large. Its contexts are therefore only counted
-    with partial aggregates and matched in joins, which Spark splits where they are skewed."""
+    with partial aggregates and matched in joins. Spark splits skewed joins between stored tables, but
+    not those that follow an aggregate in one stage; so the aggregates are stored first."""
     spark = rows.sparkSession
     listed = materialize(rows.where(F.octet_length("text") >= WINDOW).mapInArrow(
         _list_contexts, "id long, text_key long, anchor long, context long, begin long, length int, at int"), spark, "contexts")
     met = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    met = materialize(met, spark, "common_anchors")
     met = materialize(listed.join(met, "anchor", "left_semi"), spark, "met_contexts")
     distinct = materialize(met.groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("text_key", "id", "begin", "length", "at")).alias("one")), spark, "distinct_contexts")
     whole = met.join(distinct.where("times > 1").select("anchor", "context"), ["anchor", "context"], "left_semi").select("text_key", "begin", "length")
 
     unclear = distinct.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"), F.count(F.lit(1)).alias("n"), F.min("times").alias("least"))
-    unclear = distinct.join(unclear.where("n > 1 AND least = 1").select("anchor", "parts"), "anchor").withColumn("part", F.pmod("context", "parts"))
+    unclear = materialize(unclear.where("n > 1 AND least = 1").select("anchor", "parts"), spark, "unclear_anchors")
+    unclear = distinct.join(unclear, "anchor").withColumn("part", F.pmod("context", "parts"))
     wanted = unclear.groupBy("one.text_key", "one.id").agg(
         F.collect_list(F.struct("anchor", "one.begin", "one.length", "one.at", "times", "part", "parts")).alias("wanted")).alias("w")
     cut = (rows.alias("r").join(wanted, F.expr("r.text_key = w.text_key AND r.id <=> w.id")).select("r.text_key", "text", "wanted")

@@ -20,13 +20,17 @@ def _java_quote(word: str) -> str:
 
 
 def keyword_pattern(keywords: Sequence[str]) -> str:
-    """Regex matching any keyword as a whole word, capturing it in group 1.
-
-    Longer keywords come first so that an alternation never stops at a prefix.
-    """
+    """Regex that captures, at every place where a keyword begins as a whole word, the longest
+    such keyword in group 1. It consumes nothing, so hits may overlap."""
     words = sorted({k.lower() for k in keywords}, key=lambda k: (-len(k), k))
     alt = "|".join(_java_quote(w) for w in words)
-    return rf"(?<!{WORD_CHAR_CLASS})({alt})(?!{WORD_CHAR_CLASS})"
+    return rf"(?<!{WORD_CHAR_CLASS})(?=({alt})(?!{WORD_CHAR_CLASS}))"
+
+
+def _begins_with(text: str, word: str) -> bool:
+    """Whether ``text`` begins with ``word`` as a whole word."""
+    rest = text[len(word):]
+    return text.startswith(word) and not (rest and (rest[0].isalnum() or rest[0] == "_"))
 
 
 def classify_keywords(
@@ -37,8 +41,9 @@ def classify_keywords(
     """Category of ``text``: the first taxonomy entry with a whole-word keyword hit.
 
     The text is lower-cased; position in the text does not matter, only taxonomy order.
-    NULL, empty text or no hit gives ``default``. One regex scan per row finds every
-    keyword hit; the best-ranked hit is then looked up in a literal map.
+    NULL, empty text or no hit gives ``default``. One regex scan per row finds the longest
+    keyword at every place; a literal map gives the best rank among it and the shorter
+    keywords that it begins with.
     """
     col = F.col(text) if isinstance(text, str) else text
     rank: dict[str, int] = {}
@@ -46,6 +51,7 @@ def classify_keywords(
         for w in words:
             rank.setdefault(w.lower(), i)
     pattern = keyword_pattern(list(rank))
+    rank = {kw: min(r for other, r in rank.items() if _begins_with(kw, other)) for kw in rank}
     rank_map = F.create_map(*[x for kw, r in rank.items() for x in (F.lit(kw), F.lit(r))])
     hits = F.regexp_extract_all(F.lower(col), F.lit(pattern), 1)
     best = F.array_min(F.transform(hits, lambda h: F.element_at(rank_map, h)))

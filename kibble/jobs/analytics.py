@@ -18,6 +18,8 @@ from kibble.sources.tables import read_table
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++). At 1% the
 # 5% error budget is five standard deviations.
 DISTINCT_RSD = 0.01
+# Products that the frequent-items sketch keeps.
+SKETCH_ITEMS = 20_000
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,58 +84,40 @@ def top_products_by_orders(spark: SparkSession, base_dir: str, k: int = 10) -> D
 
 
 def profile_order_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shares of payment types, failures, reasons, quantities and faults, in one pass:
-    every row emits its measure names, which are counted by a grouped aggregate and
-    divided by their denominators."""
-    o = _orders(spark, base_dir)
+    """Shares of payment types, failures, reasons, quantities and faults. One pass counts
+    everything per payment type and failure reason; the measures are sums over those few rows.
+    A measure that never occurs is 0; one without a denominator is left out."""
     flags = fault_flags()
-    qty_ok = F.col("qty").between(1, 5)
-    failed = F.col("payment_txn_success") == F.lit("N")
-    tags = [
-        F.lit("_rows"),
-        F.when(failed, F.lit("_failed")),
-        F.when(qty_ok, F.lit("_qty_rows")),
-        F.when(F.col("payment_type") != "", F.concat(F.lit("payment:"), F.col("payment_type"))),
-        F.when(failed, F.lit("failed")),
-        F.when(failed & (F.col("failure_reason") != ""), F.concat(F.lit("reason:"), F.col("failure_reason"))),
-        F.when(qty_ok, F.concat(F.lit("qty:"), F.col("qty").cast("string"))),
-        *[F.when(flags[n], F.lit(f"fault:{n}")) for n in ("country", "qty", "category", "payment")],
-        F.when(fault_count(flags) > 0, F.lit("fault:any")),
-    ]
-    counts = (o.select(F.explode(F.array(*tags)).alias("measure")).where(F.col("measure").isNotNull())
-               .groupBy("measure").agg(F.count(F.lit(1)).alias("n")))
-    rows = counts.where(F.col("measure") == "_rows").select(F.max("n")).scalar()
-    fails = counts.where(F.col("measure") == "_failed").select(F.max("n")).scalar()
-    qty_rows = counts.where(F.col("measure") == "_qty_rows").select(F.max("n")).scalar()
-    m = F.col("measure")
-    denominator = (F.when(m.startswith("reason:"), fails)
-                    .when(m.startswith("qty:"), qty_rows)
-                    .otherwise(rows))
-    out = counts.where(~m.startswith("_")).withColumn("_d", denominator)
-    return out.where(F.col("_d") > 0).select("measure", F.try_divide(F.col("n"), F.col("_d")).alias("value"))
-
-
-def _mode(df: DataFrame, key: str, value: F.Column, name: str) -> DataFrame:
-    """Most frequent non-NULL value per key (NULL only when nothing else occurs); ties go
-    to the smallest value."""
-    counted = df.groupBy(key, value.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    best = counted.groupBy(key).agg(
-        F.min(F.struct(F.col("_v").isNull().alias("a"), (-F.col("_n")).alias("b"), F.col("_v").alias("c")))
-        .alias("_m"))
-    return best.select(key, F.col("_m.c").alias(name))
+    counts = {"n": F.count(F.lit(1)), "failed": F.count_if(F.col("payment_txn_success") == "N")}
+    counts |= {f"qty:{q}": F.count_if(F.col("qty") == q) for q in range(1, 6)}
+    counts |= {f"fault:{name}": F.count_if(flag) for name, flag in flags.items()}
+    counts["fault:any"] = F.count_if(fault_count(flags) > 0)
+    kinds = _orders(spark, base_dir).groupBy("payment_type", "failure_reason").agg(*[c.alias(n) for n, c in counts.items()])
+    # The window sees one row per payment type and reason.
+    total = {n: F.sum(f"`{n}`").over(Window.partitionBy()) for n in counts}
+    quantities = sum((total[f"qty:{q}"] for q in range(2, 6)), total["qty:1"])
+    kinds = kinds.withColumns({"_rows": total["n"], "_failed": total["failed"], "_quantities": quantities})
+
+    def measure(name: F.Column, hits: str, base: str) -> F.Column:
+        return F.struct(name.alias("measure"), F.col(f"`{hits}`").alias("hits"), F.col(base).alias("base"))
+
+    named = [n for n in counts if n != "n"]
+    measures = [measure(F.lit(n), n, "_quantities" if n.startswith("qty:") else "_rows") for n in named]
+    measures += [measure(F.when(F.col(c) != "", F.concat(F.lit(f"{kind}:"), F.col(c))), hits, base) for kind, c, hits, base in
+                 [("payment", "payment_type", "n", "_rows"), ("reason", "failure_reason", "failed", "_failed")]]
+    rows = kinds.select(F.inline(F.array(*measures))).where("measure IS NOT NULL AND base > 0")
+    return rows.groupBy("measure").agg((F.sum("hits") / F.max("base")).alias("value"))
 
 
 def customers_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per customer with the usual name, city and canonical country, and the
-    number of distinct orders."""
-    o = _orders(spark, base_dir)
-    orders = (o.select("customer_id", "order_id").distinct().groupBy("customer_id")
-               .agg(F.count("order_id").alias("orders")))
-    name = _mode(o, "customer_id", F.col("customer_name"), "customer_name")
-    city = _mode(o, "customer_id", F.col("city"), "city")
-    country = _mode(o, "customer_id", canonical_country(F.col("country"), COUNTRIES), "country")
-    return (orders.join(name, "customer_id").join(city, "customer_id").join(country, "customer_id")
-                  .select("customer_id", "customer_name", "city", "country", "orders"))
+    number of distinct orders. Ties go to the smallest value; NULL counts only where
+    nothing else occurs."""
+    return _orders(spark, base_dir).groupBy("customer_id").agg(
+        F.mode("customer_name", True).alias("customer_name"),
+        F.mode("city", True).alias("city"),
+        F.mode(canonical_country(F.col("country"), COUNTRIES), True).alias("country"),
+        F.count_distinct("order_id").alias("orders"))
 
 
 def markdown_effect_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,16 +144,17 @@ def approx_distinct_products_by_category(spark: SparkSession, base_dir: str) ->
 
 
 def approx_hot_products(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Products holding at least ``min_share`` of all order lines, with their shares.
+    """Products holding at least ``min_share`` of all order lines, with estimated shares.
 
-    One scan: per-product counts are combined map-side (one row per product per task, so
-    a product holding a tenth of the rows is no hot spot), and the total is the sum of the
-    same aggregated counts, NULL product included."""
-    counts = _orders(spark, base_dir).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.select(F.sum("n")).scalar()
-    share = F.col("n") / total
-    return (counts.where(F.col("product_id").isNotNull() & (share >= F.lit(min_share)))
-                  .select("product_id", share.alias("share_estimate")))
+    One scan with a frequent-items sketch per task, whose size does not grow with the number
+    of products. Its counts are off by at most about 0.02 % of the lines, so products a
+    twentieth below ``min_share`` are reported too and none above it is missed."""
+    reported = int(2 / min_share)
+    sketch = _orders(spark, base_dir).agg(
+        F.expr(f"approx_top_k(product_id, {reported}, {SKETCH_ITEMS})").alias("top"), F.count(F.lit(1)).alias("n"))
+    items = sketch.select("n", F.inline("top"))
+    return (items.where(F.col("item").isNotNull() & (F.col("count") >= 0.95 * min_share * F.col("n")))
+                 .select(F.col("item").alias("product_id"), (F.col("count") / F.col("n")).alias("share_estimate")))
 
 
 def count_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,7 +205,7 @@ def repeat_customer_share(spark: SparkSession, base_dir: str, every_days: int =
     o = _orders(spark, base_dir)
     chains = recurring_order_chains(spark, base_dir, every_days).select("customer_id").distinct()
     # A customer's country: the most frequent canonical spelling on their lines.
-    homes = _mode(o, "customer_id", canonical_country(F.col("country"), COUNTRIES), "country")
+    homes = o.groupBy("customer_id").agg(F.mode(canonical_country(F.col("country"), COUNTRIES), True).alias("country"))
     flagged = homes.join(chains.withColumn("_repeat", F.lit(1)), "customer_id", "left")
     return flagged.groupBy("country").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -291,16 +276,16 @@ n AS (SELECT count(*) AS rows, count(*) FILTER (WHERE payment_txn_success = 'N')
              count(*) FILTER (WHERE qty BETWEEN 1 AND 5) AS qty_rows FROM o)
 SELECT 'payment:' || payment_type AS measure, count(*) / any_value(n.rows) AS value
 FROM o, n WHERE payment_type <> '' GROUP BY payment_type
-UNION ALL SELECT 'failed', n.failed / n.rows FROM n WHERE n.rows > 0 AND n.failed > 0
-UNION ALL SELECT 'reason:' || failure_reason, count(*) / any_value(n.failed)
-FROM o, n WHERE payment_txn_success = 'N' AND failure_reason <> '' GROUP BY failure_reason
-UNION ALL SELECT 'qty:' || qty, count(*) / any_value(n.qty_rows) FROM o, n WHERE qty BETWEEN 1 AND 5 GROUP BY qty
-UNION ALL SELECT 'fault:country', count(*) FILTER (WHERE f_country) / count(*) FROM o HAVING count(*) FILTER (WHERE f_country) > 0
-UNION ALL SELECT 'fault:qty', count(*) FILTER (WHERE f_qty) / count(*) FROM o HAVING count(*) FILTER (WHERE f_qty) > 0
-UNION ALL SELECT 'fault:category', count(*) FILTER (WHERE f_category) / count(*) FROM o HAVING count(*) FILTER (WHERE f_category) > 0
-UNION ALL SELECT 'fault:payment', count(*) FILTER (WHERE f_payment) / count(*) FROM o HAVING count(*) FILTER (WHERE f_payment) > 0
+UNION ALL SELECT 'failed', n.failed / n.rows FROM n WHERE n.rows > 0
+UNION ALL SELECT 'reason:' || failure_reason, count(*) FILTER (WHERE payment_txn_success = 'N') / any_value(n.failed)
+FROM o, n WHERE failure_reason <> '' AND n.failed > 0 GROUP BY failure_reason
+UNION ALL SELECT 'qty:' || q, (SELECT count(*) FROM o WHERE qty = q) / n.qty_rows FROM n, range(1, 6) AS r(q) WHERE n.qty_rows > 0
+UNION ALL SELECT 'fault:country', count(*) FILTER (WHERE f_country) / count(*) FROM o HAVING count(*) > 0
+UNION ALL SELECT 'fault:qty', count(*) FILTER (WHERE f_qty) / count(*) FROM o HAVING count(*) > 0
+UNION ALL SELECT 'fault:category', count(*) FILTER (WHERE f_category) / count(*) FROM o HAVING count(*) > 0
+UNION ALL SELECT 'fault:payment', count(*) FILTER (WHERE f_payment) / count(*) FROM o HAVING count(*) > 0
 UNION ALL SELECT 'fault:any', count(*) FILTER (WHERE f_country OR f_qty OR f_category OR f_payment) / count(*) FROM o
-HAVING count(*) FILTER (WHERE f_country OR f_qty OR f_category OR f_payment) > 0"""
+HAVING count(*) > 0"""
 
 CUSTOMERS_FROM_ORDERS_SQL = """
 WITH o AS (SELECT *, CASE lower(country) WHEN 'usa' THEN 'USA' WHEN 'canada' THEN 'Canada'
@@ -328,7 +313,7 @@ WHERE o.price IS NOT NULL AND r.ref > 0 GROUP BY 1"""
 APPROX_HOT_PRODUCTS_SQL = """
 SELECT product_id, count(*) / (SELECT count(*) FROM order_export) AS share_estimate
 FROM order_export WHERE product_id IS NOT NULL GROUP BY product_id
-HAVING count(*) / (SELECT count(*) FROM order_export) >= 0.01"""
+HAVING count(*) / (SELECT count(*) FROM order_export) >= 0.0095"""
 
 COUNT_TABLE_ROWS_SQL = """
 SELECT 'catalog_scrape' AS table_name, count(*) AS row_count FROM catalog_scrape

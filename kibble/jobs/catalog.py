@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kibble.functions.text import PRICE_SQL, taxonomy_case_sql
@@ -68,6 +68,22 @@ def validate_catalog_rows(spark: SparkSession, base_dir: str, quarantine_path: s
                           "breadcrumb_missing", "repeated_sku")
 
 
+def track_catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product history: one row per SKU and period in which title, price and breadcrumb stayed
+    the same. Scrapes of one SKU and time count as one, the first by these columns."""
+    state = ["name", "price", "breadcrumb"]
+    scrapes = (_catalog(spark, base_dir).where(F.col("sku").isNotNull())
+               .groupBy("sku", "scraped_at").agg(F.min(F.struct(*state)).alias("state")))
+    by_time = Window.partitionBy("sku").orderBy("scraped_at")
+    # The state is never NULL itself, so the first scrape differs from the missing one before it.
+    changed = (~F.col("state").eqNullSafe(F.lag("state").over(by_time))).cast("int")
+    versions = (scrapes.withColumn("_changed", changed).withColumn("version", F.sum("_changed").over(by_time).cast("int"))
+                .groupBy("sku", "version").agg(F.min("state").alias("state"), F.min("scraped_at").alias("valid_from"),
+                                               F.count(F.lit(1)).alias("scrapes")))
+    until = F.lead("valid_from").over(Window.partitionBy("sku").orderBy("version"))
+    return versions.select("sku", "version", *[f"state.{c}" for c in state], "valid_from", until.alias("valid_to"), "scrapes")
+
+
 # Statements of the results above in DuckDB SQL, over the tables as views.
 _CATEGORY = taxonomy_case_sql("breadcrumb")
 _PRICE = PRICE_SQL.format(col="price")
@@ -103,3 +119,15 @@ SELECT c.sku, c.scraped_at,
 FROM catalog_scrape c
 LEFT JOIN (SELECT sku, count(*) AS k FROM catalog_scrape WHERE sku IS NOT NULL GROUP BY sku) n
   ON c.sku = n.sku"""
+
+TRACK_CATALOG_CHANGES_SQL = """
+WITH s AS (
+  SELECT sku, scraped_at, name, price, breadcrumb FROM catalog_scrape WHERE sku IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sku, scraped_at ORDER BY name NULLS FIRST, price NULLS FIRST, breadcrumb NULLS FIRST) = 1),
+c AS (SELECT *, (row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR price IS DISTINCT FROM lag(price) OVER w
+                 OR breadcrumb IS DISTINCT FROM lag(breadcrumb) OVER w)::INT AS changed
+      FROM s WINDOW w AS (PARTITION BY sku ORDER BY scraped_at)),
+v AS (SELECT *, (sum(changed) OVER (PARTITION BY sku ORDER BY scraped_at))::INT AS version FROM c)
+SELECT sku, version, any_value(name) AS name, any_value(price) AS price, any_value(breadcrumb) AS breadcrumb,
+       min(scraped_at) AS valid_from, lead(min(scraped_at)) OVER (PARTITION BY sku ORDER BY version) AS valid_to, count(*) AS scrapes
+FROM v GROUP BY sku, version"""

@@ -228,35 +228,35 @@ def check_order_integrity(spark: SparkSession, base_dir: str, cfg: OrderConfig =
         ]])).alias("r")).select("r.rule", "r.violations")
 
 
-def late_rows(orders: DataFrame) -> DataFrame:
-    """Rows for which some row with a smaller ``order_id`` has a later ``datetime``, with
-    ``latest_before``, the latest time among smaller ids.
+def times_before(orders: DataFrame) -> DataFrame:
+    """Per ``order_id``: its earliest and latest ``datetime`` (``min_dt``, ``max_dt``) and
+    ``latest_before``, the latest time among smaller ids (NULL for the first).
 
-    Times are first reduced to one row per id. No global window is used: ids are
-    range-partitioned; each partition's maximum is taken, a prefix maximum over that
-    one-row-per-partition table is broadcast back, and each id compares itself with the
-    larger of that prefix and its partition's own running maximum.
+    No global window is used: ids are range-partitioned; each partition's maximum is taken, a
+    prefix maximum over that one-row-per-partition table is broadcast back, and each id takes
+    the larger of that prefix and its partition's own running maximum.
     """
-    spark = orders.sparkSession
-    x = orders.select("order_id", "datetime").where(F.col("order_id").isNotNull())
-    # Rows with one order_id share their predecessors; keep the latest time per id first.
+    x = orders.where(F.col("order_id").isNotNull())
     per_id = x.groupBy("order_id").agg(F.max("datetime").alias("max_dt"), F.min("datetime").alias("min_dt"))
     ranged = (per_id.repartitionByRange("order_id").sortWithinPartitions("order_id")
                     .withColumn("_pid", F.spark_partition_id()))
     # Written once so that the running maxima and the per-partition maxima see the same
     # partitions (range bounds come from a sample).
-    ranged = materialize(ranged, spark, "late_rows")
+    ranged = materialize(ranged, orders.sparkSession, "late_rows")
     w_in = Window.partitionBy("_pid").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_run", F.max("max_dt").over(w_in))
     part_max = ranged.groupBy("_pid").agg(F.max("max_dt").alias("_pmax"))
     w_prev = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     prefix = part_max.select("_pid", F.max("_pmax").over(w_prev).alias("_prev"))
-    y = ranged.join(F.broadcast(prefix), "_pid")
-    before = F.greatest(F.col("_run"), F.col("_prev"))
-    late_ids = y.where(before > F.col("min_dt")).select("order_id", "_run", "_prev")
-    flagged = (x.join(late_ids, "order_id").withColumn("latest_before", F.greatest(F.col("_run"), F.col("_prev")))
-                .where(F.col("latest_before") > F.col("datetime")))
-    return flagged.select("order_id", "datetime", "latest_before")
+    return ranged.join(F.broadcast(prefix), "_pid").select(
+        "order_id", "min_dt", "max_dt", F.greatest("_run", "_prev").alias("latest_before"))
+
+
+def late_rows(orders: DataFrame) -> DataFrame:
+    """Rows for which some row with a smaller ``order_id`` has a later ``datetime``, with
+    ``latest_before``, the latest time among smaller ids."""
+    late_ids = times_before(orders).where("latest_before > min_dt").select("order_id", "latest_before")
+    return orders.select("order_id", "datetime").join(late_ids, "order_id").where("latest_before > datetime")
 
 
 def late_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,6 +282,26 @@ def reconcile_orders_to_catalog(spark: SparkSession, base_dir: str) -> DataFrame
     return x.select("order_id", "product_id", status.alias("status"))
 
 
+def audit_prices_against_list(spark: SparkSession, base_dir: str, cfg: OrderConfig = CFG, tolerance: float = 0.001) -> DataFrame:
+    """What every order line was charged against the list price of its day, with the seasonal
+    markdown. Of several entries from one midnight, the last one counts.
+
+    List entries become periods, so a line meets at most one entry and the join on the SKU
+    returns one row per line; Spark splits a SKU with many lines."""
+    o = _orders(spark, base_dir).select("order_id", "product_id", "datetime", "price")
+    entries = read_table(spark, base_dir, "price_list").where(F.col("sku").isNotNull())
+    valid = entries.groupBy("sku", "valid_from").agg(F.max_by("list_price", "entry_id").alias("list_price"))
+    until = F.lead("valid_from").over(Window.partitionBy("sku").orderBy("valid_from"))
+    valid = materialize(valid.withColumn("valid_to", until), spark, "list_periods")
+    x = o.join(valid, (F.col("product_id") == F.col("sku")) & (F.col("datetime") >= F.col("valid_from"))
+               & (F.col("valid_to").isNull() | (F.col("datetime") < F.col("valid_to"))), "left")
+    expected = seasonal_adjust(F.col("list_price"), F.col("datetime"), cfg.markdown_months, cfg.markdown_factor)
+    gap = F.col("price") - F.col("expected_price")
+    status = (F.when(F.col("price").isNull(), "no_price").when(F.col("expected_price").isNull(), "no_list_price")
+               .when(F.abs(gap) <= tolerance, "ok").when(gap > 0, "over").otherwise("under"))
+    return x.withColumn("expected_price", expected).select("order_id", "product_id", "datetime", "price", "expected_price", status.alias("status"))
+
+
 # Statements of the results above in DuckDB SQL, over the tables as views.
 _ORDER_COLS = ", ".join(ORDER_COLUMNS)
 _FLAGS = """
@@ -364,3 +384,12 @@ WITH p AS (
   FROM order_export WHERE order_id IS NOT NULL)
 SELECT order_id, datetime, latest_before, date_diff('second', datetime, latest_before) AS lateness_seconds
 FROM p WHERE latest_before > datetime"""
+
+AUDIT_PRICES_AGAINST_LIST_SQL = """
+WITH p AS (SELECT sku, valid_from, arg_max(struct_pack(p := list_price), entry_id).p AS list_price FROM price_list WHERE sku IS NOT NULL GROUP BY 1, 2),
+x AS (SELECT o.*, CASE WHEN month(datetime) >= 10 THEN list_price * 0.75 ELSE list_price END AS expected_price
+      FROM order_export o ASOF LEFT JOIN p ON o.product_id = p.sku AND o.datetime >= p.valid_from)
+SELECT order_id, product_id, datetime, price, expected_price,
+       CASE WHEN price IS NULL THEN 'no_price' WHEN expected_price IS NULL THEN 'no_list_price'
+            WHEN abs(price - expected_price) <= 0.001 THEN 'ok' WHEN price > expected_price THEN 'over' ELSE 'under' END AS status
+FROM x"""

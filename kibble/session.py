@@ -32,9 +32,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/kibble/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh scratch path and read it back, cutting the
-    lineage so that later stages and retries start from the written table."""
+    lineage so that later stages and retries start from the written table. With
+    ``partition_by``, a filter on that column reads, and is sized by, its own files only."""
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return spark.read.parquet(path)

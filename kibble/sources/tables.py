@@ -42,6 +42,8 @@ ORDER_SCHEMA = _schema(
     ("datetime", _TS), ("qty", _L), ("payment_type", _S), ("ecommerce_website_name", _S),
     ("payment_txn_id", _L), ("payment_txn_success", _S), ("failure_reason", _S))
 
+PRICE_LIST_SCHEMA = _schema(("entry_id", _L), ("sku", _S), ("valid_from", _TS), ("list_price", _D))
+
 SCHEMAS: dict[str, T.StructType] = {
     "catalog_scrape": CATALOG_SCHEMA,
     "us_cities": US_CITIES_SCHEMA,
@@ -49,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "world_cities": WORLD_CITIES_SCHEMA,
     "person_names": NAMES_SCHEMA,
     "order_export": ORDER_SCHEMA,
+    "price_list": PRICE_LIST_SCHEMA,
 }
 
 

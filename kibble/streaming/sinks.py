@@ -1,11 +1,9 @@
 """Streaming sources and restart-safe sinks.
 
 Append sinks use Spark's file sink, whose commit log makes every micro-batch land exactly
-once. Keyed sinks (upsert by key) are copy-on-write tables split into hash buckets of the
-key: micro-batch ``b`` merges its rows into the newest versions of the buckets it touches,
-writes them as version ``b`` and records them in a small commit log. A batch replayed
-after a stop rewrites its own version from the same inputs, so nothing is lost or counted
-twice.
+once. Sinks that reduce rows write each micro-batch's own result to ``batch=<id>`` and
+are reduced once more when they are read. A batch replayed after a stop rewrites its own
+folder from the same inputs, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -18,9 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-_LOG_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType(), False),
-                           T.StructField("version", T.LongType(), False)])
-
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,84 +56,10 @@ def append_to_files(stream: DataFrame, sink_path: str, checkpoint: str, availabl
     return writer.start()
 
 
-class VersionedTable:
-    """A table keyed by ``key``, split into ``buckets`` hash buckets of the key. A write
-    replaces whole buckets: micro-batch ``b`` writes the buckets its rows touch under
-    ``<path>/v=<b>/bucket=<k>`` and then records ``(k, b)`` in the commit log
-    ``<path>/_commits``. A bucket's current content is its newest committed version, so a
-    batch rewrites only the part of the table its keys fall in, and a replayed batch
-    rewrites its own version from the same inputs."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.buckets = int(buckets)
-
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
-
-    def _log(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.path}/_commits", _LOG_SCHEMA)
-
-    def versions(self, before: int | None = None, buckets: list[int] | None = None) -> dict[int, int]:
-        """Newest committed version of each bucket (at most ``buckets`` rows reach the driver)."""
-        log = self._log()
-        if before is not None:
-            log = log.where(F.col("version") < F.lit(before))
-        if buckets is not None:
-            log = log.where(F.col("bucket").isin(*buckets)) if buckets else log.limit(0)
-        return {r["bucket"]: r["v"] for r in log.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
-
-    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        current = self.versions(before, buckets)
-        if not current:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in sorted(current.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def write_version(self, version: int, rows: DataFrame, touched: list[int]) -> None:
-        # Every touched bucket keeps at least the batch's own keys, so none is left empty.
-        # One task per bucket writes it, so a version has one file per touched bucket.
-        out = self.bucket_of(rows.select(*self.schema.fieldNames())).repartition(len(touched), "bucket")
-        out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}")
-        log_rows = [(int(b), int(version)) for b in touched]
-        self.spark.createDataFrame(log_rows, _LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_commits")
-
-
-def merge_into(table: VersionedTable, reduce_rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: for the buckets the batch touches, the new version is
-    ``reduce_rows`` over their newest earlier versions plus the batch. ``reduce_rows`` must
-    keep one row per key and be insensitive to input order, so that replays give the same
-    version."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = table.bucket_of(batch.select(*table.schema.fieldNames())).persist()
-        # The touched bucket numbers: at most ``table.buckets`` small integers.
-        touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
-        if touched:
-            current = table.read(before=batch_id, buckets=touched)
-            merged = reduce_rows(current.unionByName(rows.drop("bucket")))
-            table.write_version(batch_id, merged, touched)
-        rows.unpersist()
-
-    return handle
-
-
-def replace_keys(table: VersionedTable) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function for update-mode aggregates: rows of the batch replace the
-    stored rows with the same key (the batch carries running totals)."""
-
+def write_reduced(path: str, reduce_rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``reduce_rows`` of each batch to its own folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = table.bucket_of(batch.select(*table.schema.fieldNames())).persist()
-        touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
-        if touched:
-            current = table.read(before=batch_id, buckets=touched)
-            updates = rows.drop("bucket")
-            kept = current.join(updates.select(table.key), table.key, "left_anti")
-            table.write_version(batch_id, kept.unionByName(updates), touched)
-        rows.unpersist()
+        reduce_rows(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return handle
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("catalog_scrape", "us_cities", "ca_cities", "world_cities", "person_names", "order_export",
+TABLES = ("catalog_scrape", "us_cities", "ca_cities", "world_cities", "person_names", "order_export", "price_list",
           "part", "customer")
 
 

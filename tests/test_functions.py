@@ -75,3 +75,12 @@ def test_poisson_thresholds_are_the_cdf():
     assert cuts[0] == pytest.approx(math.exp(-2.5))
     assert cuts[1] == pytest.approx(math.exp(-2.5) * 3.5)
     assert cuts[-1] >= 1 - 2.0**-50
+
+
+def test_keywords_may_overlap(spark):
+    taxonomy = [("food", ["food"]), ("bowl", ["food bowl"]), ("fish food", ["fish food"]), ("fish", ["fish"])]
+    cases = {"Fish food": "food", "fish food bowl": "food", "fish": "fish", "fishfood bowl": "other", "seafood": "other"}
+    df = spark.createDataFrame([(t,) for t in cases], "b string")
+    assert [r.c for r in df.select(classify_keywords("b", taxonomy).alias("c")).collect()] == list(cases.values())
+    late = [("bowl", ["food bowl"]), ("fish food", ["fish food"])]
+    assert df.select(classify_keywords("b", late).alias("c")).collect()[1].c == "bowl"

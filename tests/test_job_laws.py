@@ -132,3 +132,16 @@ def test_order_quarantine_table(spark, odd):
     reasons = [tuple(r.reasons) for r in bad.select("reasons").collect()]
     order = ["country", "qty", "category", "payment"]
     assert all(r and list(r) == sorted(r, key=order.index) for r in reasons)
+
+
+def test_profile_of_clean_and_empty_exports(spark, small, tmp_path):
+    from kibble.jobs import analytics
+
+    orders = spark.read.parquet(f"{small}/order_export.parquet")
+    clean = orders.where("payment_txn_success = 'Y' AND qty = 1 AND payment_type = 'Card' AND country = 'USA' AND product_category <> ''")
+    clean.write.parquet(f"{tmp_path}/clean/order_export.parquet")
+    got = {r.measure: r.value for r in analytics.profile_order_export(spark, f"{tmp_path}/clean").collect()}
+    assert got == {"payment:Card": 1.0, "failed": 0.0, "qty:1": 1.0, **{f"qty:{q}": 0.0 for q in range(2, 6)},
+                   **{f"fault:{f}": 0.0 for f in ("country", "qty", "category", "payment", "any")}}
+    orders.limit(0).write.parquet(f"{tmp_path}/empty/order_export.parquet")
+    assert analytics.profile_order_export(spark, f"{tmp_path}/empty").count() == 0

@@ -37,3 +37,21 @@ def test_anomaly_score_ranks_planted_faults_high(spark, medium):
     ranks = pdf.anomaly_score.rank()
     auc = (ranks[pdf.faulty].sum() - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
     assert auc > 0.8
+
+
+def test_a_price_of_zero_is_the_reason(spark, small):
+    orders = read_table(spark, small, "order_export")
+    free = orders.where("price IS NOT NULL").limit(1).withColumns({"price": F.lit(0.0), "order_id": F.lit(-1).cast("long")})
+    row = anomalies.score_orders(orders.unionByName(free)).where("order_id = -1").first()
+    assert row.reason == "price"
+
+
+def test_failure_model_finds_a_payment_type_that_always_fails(spark, medium):
+    # Made-up outcomes: every payment by wallet fails.
+    orders = read_table(spark, medium, "order_export").where(F.col("payment_txn_success").isin("Y", "N"))
+    orders = orders.withColumn("payment_txn_success", F.when(F.col("payment_type") == "Wallet", "N").otherwise(F.col("payment_txn_success")))
+    train, test = payment_model.split(payment_model.order_features(orders))
+    scored = payment_model.score(payment_model.train(train), test)
+    scored = scored.join(test.select("order_id", "payment_type").distinct(), "order_id")
+    by_type = {r.payment_type: r.p for r in scored.groupBy("payment_type").agg(F.avg("failure_probability").alias("p")).collect()}
+    assert by_type["Wallet"] > 0.8 > 0.4 > by_type["Card"]

@@ -28,6 +28,8 @@ CASES = [
     (orders.check_order_integrity, orders.CHECK_ORDER_INTEGRITY_SQL),
     (orders.reconcile_orders_to_catalog, orders.RECONCILE_ORDERS_TO_CATALOG_SQL),
     (orders.late_export_rows, orders.LATE_EXPORT_ROWS_SQL),
+    (orders.audit_prices_against_list, orders.AUDIT_PRICES_AGAINST_LIST_SQL),
+    (catalog.track_catalog_changes, catalog.TRACK_CATALOG_CHANGES_SQL),
     (analytics.count_table_rows, analytics.COUNT_TABLE_ROWS_SQL),
     (analytics.hourly_order_profile, analytics.HOURLY_ORDER_PROFILE_SQL),
     (analytics.country_pool_shares, analytics.COUNTRY_POOL_SHARES_SQL),
@@ -48,6 +50,7 @@ CASES = [
     (streams.stream_dedup_orders, streams.STREAM_DEDUP_ORDERS_SQL),
     (streams.stream_quarantine_orders, streams.STREAM_QUARANTINE_ORDERS_SQL),
     (streams.stream_daily_order_counts, streams.STREAM_DAILY_ORDER_COUNTS_SQL),
+    (streams.stream_late_row_alerts, streams.STREAM_LATE_ROW_ALERTS_SQL),
 ]
 
 

@@ -103,18 +103,14 @@ def test_stream_faults_treat_each_copy_independently(spark, small):
 def test_replayed_batch_replaces_partial_output(spark, small):
     from pyspark.sql import functions as F
 
-    from kibble.streaming.sinks import VersionedTable
-
     folder, pieces = _split(spark, small, "order_export", 1)
     _arrive(folder, pieces[0], 0)
     out = tempfile.mkdtemp(prefix="stream-crash-", dir="/tmp")
-    # An interrupted first attempt: batch 0 wrote a wrong version (every count doubled) and
+    # An interrupted first attempt: batch 0 wrote wrong rows (every count doubled) and
     # stopped before the stream recorded the batch as done.
-    table = VersionedTable(spark, f"{out}/data", streams.DAILY_SCHEMA, "order_date")
     wrong = (read_table(spark, small, "order_export").groupBy(F.to_date("datetime").alias("order_date"))
              .agg((F.count(F.lit(1)) * 2).alias("orders"), F.lit(0).cast("long").alias("failed")))
-    touched = sorted(r["bucket"] for r in table.bucket_of(wrong).select("bucket").distinct().collect())
-    table.write_version(0, wrong, touched)
+    wrong.write.parquet(f"{out}/data/batch=0")
     daily = streams.run_daily_order_counts(spark, folder, out)
     assert daily.agg(F.sum("orders")).first()[0] == read_table(spark, small, "order_export").count()
 
@@ -124,3 +120,21 @@ def test_a_table_of_part_files_streams_whole(spark, odd, tmp_path):
     table.repartition(3).write.parquet(str(tmp_path / "order_export.parquet"))
     got = streams.stream_daily_order_counts(spark, str(tmp_path)).groupBy().sum("orders").first()[0]
     assert got == table.count()
+
+
+def test_late_alerts_do_not_depend_on_the_split(spark, small):
+    from pyspark.sql import functions as F
+
+    whole = streams.stream_late_row_alerts(spark, small)
+    table = read_table(spark, small, "order_export")
+    folder, out = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("stream-ordered-", "stream-late-out-"))
+    cuts = [0, *[int(q) for q in table.approxQuantile("order_id", [0.3, 0.6], 0.0)], 2**62]
+    for i in range(3):
+        part = table.where((F.col("order_id") >= cuts[i]) & (F.col("order_id") < cuts[i + 1]))
+        # The last id of a file may go on in the next one.
+        if i:
+            part = part.unionByName(table.where(F.col("order_id") == cuts[i]).limit(1))
+        _arrive(folder, part if i == 2 else part.unionByName(table.where(F.col("order_id") == cuts[i + 1]).limit(1)), i)
+        got = streams.run_late_row_alerts(spark, folder, out)
+    assert set(rows(got.toPandas())) == set(rows(whole.toPandas()))
+    assert got.where("late").count() > 0

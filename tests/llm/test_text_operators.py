@@ -170,6 +170,14 @@ def test_base_scores_follow_word_counts(docs, odd_texts):
     assert all(math.isfinite(r.score) for r in got)
 
 
+@pytest.mark.parametrize("words", ["red fish", "old boat", "wet dog"])
+def test_language_model_learns_from_every_text(spark, words):
+    """Whatever a text says, its word order is learned, also when all rows are copies of it."""
+    texts = spark.createDataFrame([(i, f"{words} " * 40) for i in range(64)], "doc_id long, text string").coalesce(1)
+    row = recurrent_lm.score_texts(texts, recurrent_lm.train_language_model(texts)).first()
+    assert row.score > 0.5 * row.base_score
+
+
 def test_rates_meet_targets(spark):
     rows = [(i % 50, [i % 10 / 9, 1 - i % 10 / 9]) for i in range(500)]
     table = spark.createDataFrame(rows, "tokens long, posterior array<double>")

@@ -178,6 +178,17 @@ def test_language_model_learns_from_every_text(spark, words):
     assert row.score > 0.5 * row.base_score
 
 
+def test_language_model_knows_rare_words_by_context(spark):
+    """What follows a word is learned, also where over a thousand words are more frequent."""
+    colour = lambda i: ("red", "blue")[i % 2]
+    texts = [f"r{i} {colour(i)} " * 8 for i in range(1000)] + [f"f{i} " * 20 for i in range(1100)]
+    texts += [" ".join(f"once{i}x{k}" for k in range(40)) for i in range(100)]
+    model = recurrent_lm.train_language_model(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    pairs = spark.createDataFrame([(i + 1000 * wrong, f"r{i} {colour(i + wrong)}") for i in range(1000) for wrong in (0, 1)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in recurrent_lm.score_texts(pairs, model).collect()}
+    assert np.mean([score[i] - score[i + 1000] for i in range(1000)]) > 0.3
+
+
 def test_rates_meet_targets(spark):
     rows = [(i % 50, [i % 10 / 9, 1 - i % 10 / 9]) for i in range(500)]
     table = spark.createDataFrame(rows, "tokens long, posterior array<double>")

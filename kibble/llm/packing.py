@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -50,7 +51,10 @@ class _Known(dict):
 
 class Encoder:
     """Byte-level BPE ids of whole texts. A single space after a non-space always begins a new
-    pretoken, so texts are encoded by such words, and each word only the first time it is met."""
+    pretoken, so texts are encoded by such words, and each word only the first time it is met.
+
+    Added tokens, such as <|endoftext|>, have one id wherever they stand in a text. They are read
+    from the JSON file of the same name beside ``rank_file``."""
 
     _merged = re.compile(r"\s\s(?:\s|\Z)")  # white space whose parts depend on what follows
 
@@ -59,8 +63,17 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("texts", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._later = _Known(self._encode, " ")
+        with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as vocabulary:
+            self._added = {token["content"]: np.array([token["id"]], np.uint32).tobytes() for token in json.load(vocabulary)["added_tokens"]}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._cuts = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self._added else None
 
     def __call__(self, text: str) -> bytes:
+        if not any(token in text for token in self._added):
+            return self._ordinary(text)
+        return b"".join(self._added[part] if part in self._added else self._ordinary(part) for part in self._cuts.split(text) if part)
+
+    def _ordinary(self, text: str) -> bytes:
         if self._merged.search(text):
             return np.array(self._encode(text), np.uint32).tobytes()
         first, *later = text.split(" ")
@@ -173,7 +186,8 @@ def _loss(start: int, count: int, loss_from: int) -> int:
 def pack(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text", limits: Limits = Limits(), prompt: str | None = None) -> DataFrame:
     """One row per piece: (key, start, length, ids, doc_tokens, sequence_id, offset).
 
-    A text becomes its BPE ids and an end-of-text id, without special tokens. Tokens of the
+    A text becomes its BPE ids and an end-of-text id; no other special tokens are put in, but
+    those that a text spells out keep their ids. Tokens of the
     column ``prompt``, if named, come first and bear no loss. ``ids`` holds little-endian
     unsigned 32-bit ids; piece ``start`` counts the text's tokens before it; pieces fill a
     sequence from 0 without gaps. NULL and empty texts are one end-of-text id; rows that repeat

@@ -19,8 +19,12 @@ from kibble.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
-    model = train_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    """Documents that are more likely clean than toxic. Where no document is labelled toxic,
+    nothing tells what toxic text is, and all are kept."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    if docs.join(labels.where("toxic = 1"), "doc_id", "left_semi").isEmpty():
+        return docs
+    model = train_toxicity(docs, labels)
     return score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
 
 

@@ -16,7 +16,7 @@ GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 @dataclass(frozen=True)
 class Rule:
     """``pattern`` is a regular expression over lower-case words with one space between them.
-    Rules of a lower ``priority`` win. ``keyword`` stands in every text that the rule can match."""
+    Rules of a lower ``priority`` win. ``keyword`` begins a word in every text that the rule can match."""
 
     label: str
     keyword: str
@@ -55,7 +55,25 @@ FAMILIES = [
     ("postgresql", "postgresql", r"postgresql", []),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa(?: open source)?", []),
 ]
+# Short names that mean a licence also without that word: label, pattern, and versions.
+SHORT_NAMES = [
+    ("gpl", "gpl", ["1", "2", "3"]),
+    ("lgpl", "lgpl", ["2", "2 1", "3"]),
+    ("agpl", "agpl", ["3"]),
+    ("mpl", "mpl", ["1 0", "1 1", "2 0"]),
+    ("epl", "epl", ["1 0", "2 0"]),
+    ("cddl", "cddl", ["1 0", "1 1"]),
+    ("eupl", "eupl", ["1 0", "1 1", "1 2"]),
+    ("gfdl", "gfdl", ["1 1", "1 2", "1 3"]),
+    ("ofl", "ofl", ["1 0", "1 1"]),
+    ("odbl", "odbl", ["1 0"]),
+    ("wtfpl", "wtfpl", ["2"]),
+    ("apache", "apache", ["1 0", "1 1", "2 0"]),
+]
+# Names that mean a licence only after words such as "licensed under".
+UNDER_NAMES = [("mit", "mit"), ("bsd", "bsd"), ("isc", "isc"), ("zlib", "zlib"), ("apache", "apache"), ("bsl", "boost")]
 CREATIVE_COMMONS = ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"]
+SPELLED = {"by": "attribution", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)", "nc": "non ?commercial"}
 CREATIVE_COMMONS_VERSIONS = ["1 0", "2 0", "2 5", "3 0", "4 0"]
 # Sentences and notices of well-known licence texts.
 TEXTS = [
@@ -68,6 +86,23 @@ TEXTS = [
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("zlib", "this software is provided as is without any express or implied warranty"),
+    ("apache", "you may not use this file except in compliance with the license"),
+    ("apache", "licensed to the apache software foundation asf under one or more contributor license agreements"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied"),
+    ("bsd", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd", "this software is provided by the copyright holders and contributors as is"),
+    ("gpl", "this program is free software you can redistribute it and or modify it"),
+    ("gpl", "you should have received a copy of the gnu general public license"),
+    ("lgpl", "you should have received a copy of the gnu lesser general public license"),
+    ("agpl", "you should have received a copy of the gnu affero general public license"),
+    ("lgpl", "gnu library general public license"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("zlib", "altered source versions must be plainly marked as such"),
+    ("zlib", "the origin of this software must not be misrepresented"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose"),
     ("public-domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain"),
     ("cc0", "(?:cc0|cc zero)(?: 1 0)?"),
     ("copyright", "copyright (?:c )?(?:19|20)[0-9]{2}"),
@@ -78,7 +113,19 @@ BASE_PRIORITY = 9
 
 # A text without any of these has no licence statement.
 STEMS = ["licen", "reserved", "copyright", "public domain", "cc0", "permission", "redistribut", "warrant", "spdx",
-         "notice", "cc zero", "nor the names", "required by"]
+         "notice", "cc zero", "nor the names", "required by", "apache", "creativecommons", "free software", "source versions",
+         "misrepresented", "unencumbered"]
+# The same for words that a text may part by any signs, and for short names, which other words hold too.
+SPACED_STEMS = (rf"cc{GAP}by|creative{GAP}commons|(?:released|distributed|available|published){GAP}under"
+                rf"|(?<![a-z0-9])(?:{'|'.join(label for label, _, _ in SHORT_NAMES)})(?![a-z])|(?<![a-z0-9])(?:{'|'.join(label for label, _, _ in SHORT_NAMES)})v[0-9]")
+
+
+UNDER = r"(?:licensed|released|distributed|available|published) under(?: the terms of)?(?: an?| the)?"
+
+
+def _number(version: str) -> str:
+    """A version as a pattern; a last zero can be left out or added."""
+    return f"{version.removesuffix(' 0')}(?: 0)?"
 
 
 def signature_rules() -> list[Rule]:
@@ -89,18 +136,32 @@ def signature_rules() -> list[Rule]:
         rules.append(Rule(label, keyword if label not in ("cc0", "public-domain") else {"cc0": "cc", "public-domain": "domain"}[label], text, 0, 0.95))
     for label, keyword, name, versions in FAMILIES:
         for version in versions:
-            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", keyword, rf"{name} {licence}(?: version| v)? {version}", 1, 1.0))
+            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", keyword, rf"{name} {licence}(?: version)? (?:v ?)?{_number(version)}", 1, 1.0))
             rules.append(Rule(f"{label}-{version.replace(' ', '.')}", label.split("-")[0], rf"spdx license identifier {label.replace('-', ' ')} {version}(?: only| or later)?", 1, 1.0))
         named = name if label == "unlicense" else rf"{name} {licence}"
-        rules.append(Rule(label, keyword, rf"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of the )?{named}", 2, 0.9))
+        rules.append(Rule(label, keyword, rf"{UNDER} {named}", 2, 0.9))
         rules.append(Rule(label, keyword, named, 3, 0.8))
         rules.append(Rule(label, label.split("-")[0], rf"spdx license identifier {label.replace('-', ' ')}", 2, 1.0))
+    for label, name, versions in SHORT_NAMES:
+        for version in versions:
+            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", name, rf"(?:gnu )?{name}(?: {licence})?(?: version)? ?(?:v ?)?{_number(version)}(?: only| or later)?", 1, 1.0))
+        if label != "apache":
+            rules.append(Rule(label, name, rf"(?:{UNDER} )?(?:gnu )?{name}(?: {licence})?", 3, 0.8))
+    rules += [Rule(label, name, rf"{UNDER} {name}", 3, 0.8) for label, name in UNDER_NAMES]
+    rules.append(Rule("creative-commons", "creative commons", rf"creative commons(?: {licence})?", 3, 0.8))
+    rules.append(Rule("cc0", "creative commons", r"creative commons (?:zero|cc0)(?: 1 0)?", 1, 1.0))
     for kind in CREATIVE_COMMONS:
         label = f"cc-{kind.replace(' ', '-')}"
+        spelled = "creative commons " + " ".join(SPELLED[part] for part in kind.split())
+        rules.append(Rule(label, "creative commons attribution", spelled, 2, 0.9))
+        for version in CREATIVE_COMMONS_VERSIONS:
+            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", "creative commons attribution", rf"{spelled}(?: {licence})?(?: version)? (?:v ?)?{version}", 1, 1.0))
+            address = f"creativecommons org licenses {kind} {version}"
+            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", address, address, 1, 1.0))
         for version in CREATIVE_COMMONS_VERSIONS:
-            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", "cc", rf"cc {kind} {version}", 1, 1.0))
-        rules.append(Rule(label, "cc", rf"(?:licensed|released|available) under (?:a )?cc {kind}", 2, 0.9))
-    return rules + [Rule(label, text.split()[0], text, BASE_PRIORITY, 0.6) for label, text in BASE]
+            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", f"cc {kind} {version}", f"cc {kind} {version}", 1, 1.0))
+        rules.append(Rule(label, f"cc {kind}", rf"(?:licensed|released|available) under (?:a )?cc {kind}", 2, 0.9))
+    return rules + [Rule(label, text, text, BASE_PRIORITY, 0.6) for label, text in BASE]
 
 
 def _lower(text: Column) -> Column:
@@ -139,14 +200,17 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     new ones are replaced. Everything runs within each row, without a shuffle."""
     rules = signature_rules() if rules is None else rules
     whole = F.coalesce(docs[text].cast("string"), F.lit(""))
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"),
-                               F.lit(r.priority).alias("priority"), F.lit(r.confidence).alias("confidence")) for r in rules])
+    by_keyword: dict[str, list[Column]] = {}
+    for r in rules:
+        by_keyword.setdefault(f" {r.keyword}", []).append(F.struct(
+            F.lit(r.label).alias("label"), F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority"), F.lit(r.confidence).alias("confidence")))
+    table = F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*of).alias("rules")) for k, of in by_keyword.items()])
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "detections")], whole.alias("_whole"))
     counted = kept.withColumn("_lower", _lower(F.col("_whole"))).withColumn("n_words", F.regexp_count("_lower", F.lit(WORD)).cast("long"))
-    stems = reduce(lambda a, b: a | b, [F.contains("_lower", F.lit(stem)) for stem in STEMS] + [F.col("_lower").rlike(rf"cc{GAP}by")])
+    stems = reduce(lambda a, b: a | b, [F.contains("_lower", F.lit(stem)) for stem in STEMS] + [F.col("_lower").rlike(SPACED_STEMS)])
     gaps = F.regexp_replace(F.concat(F.lit(" "), F.col("_lower"), F.lit(" ")), GAP, " ")
     gated = counted.withColumn("_words", F.when(stems, gaps)).drop("_whole", "_lower")
-    tried = gated.withColumn("_tried", F.filter(table, lambda r: F.contains("_words", r["keyword"])))
+    tried = gated.withColumn("_tried", F.flatten(F.transform(F.filter(table, lambda k: F.contains("_words", k["keyword"])), lambda k: k["rules"])))
     ordered = F.sort_array(F.transform(
         F.flatten(F.transform("_tried", lambda r: _found(r, F.col("_words")))),
         lambda d: F.struct(d["first_word"].alias("first_word"), (-d["last_word"]).alias("end"), d["priority"].alias("priority"),

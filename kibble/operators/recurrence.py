@@ -25,8 +25,8 @@ def expand_until(df: DataFrame, ts_col: str, every_days: int, end: Column,
     """Repeat each row every ``every_days`` days while the instant stays at or before
     ``end``; a row already after ``end`` yields nothing. Row count per input row is
     ``floor((end - ts) / period) + 1``."""
-    period = int(every_days) * _DAY_SECONDS
-    diff = F.timestamp_diff("SECOND", F.col(ts_col), end)
+    period = int(every_days) * _DAY_SECONDS * 1_000_000
+    diff = F.timestamp_diff("MICROSECOND", F.col(ts_col), end)
     n = F.when(diff >= 0, F.floor(diff / F.lit(period)) + 1).otherwise(F.lit(0)).cast("int")
     x = df.withColumn("_n", n).where(F.col("_n") > 0)
     x = x.withColumn(occurrence_col, F.explode(F.sequence(F.lit(0), F.col("_n") - 1))).drop("_n")

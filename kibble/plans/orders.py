@@ -82,10 +82,10 @@ def _recurring(customers: DataFrame, products: DataFrame, pools: DataFrame, cfg:
 
 
 def one_row_per_sku(products: DataFrame) -> DataFrame:
-    """One product row per SKU (one with a price if there is any, then the smallest by column order), so that a lookup never
-    multiplies an order; a partial aggregate, safe for SKUs scraped very often."""
-    known = products.where(F.col("product_id").isNotNull()).withColumn("_unpriced", F.col("price").isNull())
-    return keep_best_per_key(known, "product_id", ["_unpriced"]).drop("_unpriced")
+    """One product row per SKU (one with a readable price if there is any, then the smallest by column order), so that
+    a lookup never multiplies an order; a partial aggregate, safe for SKUs scraped very often."""
+    known = products.where(F.col("product_id").isNotNull()).withColumn("_unreadable", clean_price("price").isNull())
+    return keep_best_per_key(known, "product_id", ["_unreadable"]).drop("_unreadable")
 
 
 def _one_time(customers: DataFrame, products: DataFrame, pools: DataFrame, cfg: OrderConfig,

@@ -11,6 +11,7 @@ from kibble.operators.keys import dense_ids, index_copies
 from kibble.operators.recurrence import expand_recurrence, expand_until, repeat_chains
 from kibble.operators.relational import except_distinct, filter_prefix, top_k
 from kibble.operators.sampling import resample_poisson, sample_exact_n, sample_n
+from kibble.plans.orders import one_row_per_sku
 from kibble.sources.tables import ORDER_SCHEMA
 
 
@@ -184,3 +185,17 @@ def test_row_hashes_see_null_positions(spark):
     h1, h2 = row_hashes(["x", "y"])
     got = [(r.a, r.b) for r in df.select(h1.alias("a"), h2.alias("b")).collect()]
     assert got[0] != got[1] and got[1] == got[2]
+
+
+def test_one_row_per_sku_prefers_readable_prices(spark):
+    rows = [("1", "N/A"), ("1", "$12.99"), ("1", None), ("2", "N/A"), ("2", None), ("3", None), (None, "$5")]
+    products = spark.createDataFrame(rows, "product_id string, price string")
+    assert sorted(map(tuple, one_row_per_sku(products).collect())) == [("1", "$12.99"), ("2", None), ("3", None)]
+
+
+def test_expand_until_stops_within_the_second(spark):
+    end = datetime(2024, 1, 15)
+    df = spark.createDataFrame([(1, datetime(2024, 1, 1)), (2, datetime(2024, 1, 1, 0, 0, 0, 500_000)), (3, datetime(2024, 1, 15, 0, 0, 0, 500_000))],
+                               "id int, at timestamp_ntz")
+    got = sorted((r.id, r.occurrence) for r in expand_until(df, "at", 14, ntz(end)).collect())
+    assert got == [(1, 0), (1, 1), (2, 0)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kibble.llm.components import connected_components
-from kibble.llm.textbytes import Words, distinct_within, list_column, mix, shingles, sums_within, texts_of
+from kibble.llm.textbytes import Texts, Words, distinct_within, list_column, mix, shingles, sums_within, texts_of, unused_name
 from kibble.session import materialize
 
 # A size band reaches from its lower bound to this many times as much.
@@ -63,20 +63,33 @@ def _band_keys(values: np.ndarray, first: np.ndarray, band: int, parts: int, spa
     return keys[keep], np.nonzero(keep)[0]
 
 
-def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Size, signature and part keys of the shingle set of every text."""
+def _signed(column: pa.Array, words: int) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts at a time: the hashes of their shingle sets, where each set begins, and its signature."""
+    for texts in texts_of(column):
+        values, first = distinct_within(*shingles(Words(texts), words))
+        sizes = np.diff(first).astype(np.uint64)
+        yield texts, values, first, mix(sums_within(mix(values ^ np.uint64(0x5851F42D4C957F2D)), first) + sizes).view(np.int64)
+
+
+def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Size and signature of the shingle set of every text."""
+    for batch in batches:
+        for texts, _, first, signature in _signed(batch.column("text"), words):
+            yield pa.record_batch([batch.column("id")[texts.rows], batch.column("text_key")[texts.rows], pa.array(np.diff(first).astype(np.int64)), pa.array(signature)],
+                                  ["id", "text_key", "n_shingles", "signature"])
+
+
+def _part_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The part keys of every set (signature, key)."""
     for batch in batches:
         done: set[int] = set()
-        for texts in texts_of(batch.column("text")):
-            values, first = distinct_within(*shingles(Words(texts), words))
+        for texts, values, first, signature in _signed(batch.column("text"), words):
             sizes = np.diff(first)
-            signature = mix(sums_within(mix(values ^ np.uint64(0x5851F42D4C957F2D)), first) + sizes.astype(np.uint64)).view(np.int64)
             fresh = np.zeros(len(texts), bool)
             for i, s in enumerate(signature.tolist()):  # copies in this batch need no keys of their own
                 if sizes[i] and s not in done:
                     done.add(s)
                     fresh[i] = True
-            keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             bands = np.searchsorted(BANDS, sizes, side="right") - 1
             for band in np.unique(np.concatenate([bands[fresh], bands[fresh] + 1])):
                 # Sets of this band, and smaller ones that a set of this band can be linked with.
@@ -87,18 +100,7 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterat
                     inside = np.concatenate([np.arange(first[i], first[i + 1]) for i in group] or [here])
                     starts = np.concatenate([[0], np.cumsum(sizes[group])])
                     found, owner = _band_keys(values[inside], starts, int(band), parts, spare)
-                    keys.append(found)
-                    owners.append(group[owner])
-            owner = np.concatenate(owners)
-            order = np.argsort(owner, kind="stable")
-            where = np.searchsorted(owner[order], np.arange(len(texts) + 1))
-            yield pa.record_batch({
-                "id": batch.column("id")[texts.rows],
-                "text_key": batch.column("text_key")[texts.rows],
-                "n_shingles": pa.array(sizes.astype(np.int64)),
-                "signature": pa.array(signature),
-                "keys": list_column(np.concatenate(keys)[order].view(np.int64), where),
-            })
+                    yield pa.record_batch([pa.array(signature[group[owner]]), pa.array(found.view(np.int64))], ["signature", "key"])
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -214,11 +216,10 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
                        F.xxhash64(F.col(text_column)).alias("text_key"))
-    signed = materialize(rows.mapInArrow(
-        lambda batches: _sign(batches, words, percent),
-        "id long, text_key long, n_shingles long, signature long, keys array<long>"), spark, "shingle_sets")
+    signed = materialize(rows.mapInArrow(lambda batches: _sign(batches, words), "id long, text_key long, n_shingles long, signature long"), spark, "shingle_sets")
 
-    keys = signed.select("signature", F.explode("keys").alias("key"))
+    # Keys are many times more than sets. They go straight into the shuffle, which costs a second look at the texts but no storage.
+    keys = rows.select("text").mapInArrow(lambda batches: _part_keys(batches, words, percent), "signature long, key long")
     least = keys.withColumn("least", F.min("signature").over(Window.partitionBy("key")))
     blocks = connected_components(least.where("signature != least").select("signature", "least").distinct())
 
@@ -249,11 +250,13 @@ def find_near_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each class of near copies, the one with the smallest
-    ``doc_id``. Of rows that repeat that id one stays. Documents without words are no copies of
-    each other and stay."""
+    ``doc_id``. Rows with one id count as one document: one of them stays, and none if any of their
+    texts is a copy of a document with a smaller id. NULL and empty texts, and others without words,
+    are no copies of each other and stay."""
     classes = jaccard_classes(docs, words=words, percent=percent)
     dropped = classes.where("doc_id != component_id").select("doc_id").distinct()
     # Rows of one id meet in the join anyway, so numbering them there shuffles no text again.
     left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return left.withColumn("_copy", F.row_number().over(order)).where("_copy = 1 OR doc_id IS NULL").select(docs.columns)
+    number = unused_name(docs.columns)
+    return left.withColumn(number, F.row_number().over(order)).where(f"`{number}` = 1 OR doc_id IS NULL").select(docs.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kibble.llm.textbytes import LOWER, NON_ALNUM, texts_of
+from kibble.llm.textbytes import LOWER, NON_ALNUM, texts_of, unused_name
 
 GRAMS = (4, 5, 6)
 BUCKETS = 1 << 18
@@ -112,13 +112,15 @@ def train(texts: pa.Array, labels: np.ndarray, classes: Sequence, steps: int = 8
     softmax = random.normal(0, 0.5, (DIMENSIONS, len(classes))).astype(np.float32)
     bias = np.zeros(len(classes), np.float32)
     seen, seen_softmax = np.full(BUCKETS, 1e-8, np.float32), np.full(softmax.shape, 1e-6, np.float32)
-    usable = np.array([i for i, (slots, _) in enumerate(bags) if len(slots)], np.int64)
-    for _ in range(max(12, steps * 32 // max(1, len(usable)))):
-        for group in np.array_split(random.permutation(usable), math.ceil(len(usable) / 32)) if len(usable) else []:
+    for _ in range(max(12, steps * 32 // max(1, len(bags)))):
+        for group in np.array_split(random.permutation(len(bags)), math.ceil(len(bags) / 32)) if known.any() else []:
             slots = np.concatenate([bags[i][0] for i in group])
             share = np.concatenate([bags[i][1] for i in group])
             sizes = np.array([len(bags[i][0]) for i in group])
-            mean = np.add.reduceat(table[slots] * share[:, None], np.concatenate([[0], np.cumsum(sizes)[:-1]]))
+            # A text without telling n-grams has mean 0: it shows how likely each class is then.
+            mean = np.zeros((len(group), DIMENSIONS), np.float32)
+            if len(slots):
+                mean[sizes > 0] = np.add.reduceat(table[slots] * share[:, None], (np.cumsum(sizes) - sizes)[sizes > 0])
             logits = mean @ softmax + bias
             error = np.exp(logits - logits.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
@@ -165,4 +167,4 @@ def with_probabilities(docs: DataFrame, text: str, model: SubwordClassifier, add
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made.values()], [*batch.schema.names[:-1], *names])
 
     schema = StructType(kept.schema.fields + StructType.fromDDL(columns).fields)
-    return kept.withColumn("_padded_text", padded(docs[f"`{text}`"])).mapInArrow(score, schema)
+    return kept.withColumn(unused_name(kept.columns), padded(docs[f"`{text}`"])).mapInArrow(score, schema)

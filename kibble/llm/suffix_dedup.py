@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.llm.suffix_array import suffix_array
-from kibble.llm.textbytes import SpanHasher, Texts, texts_of
+from kibble.llm.textbytes import SpanHasher, Texts, texts_of, unused_name
 from kibble.session import materialize
 
 WINDOW = 200
@@ -215,9 +215,10 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     ids = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if c != text]) if len(docs.columns) > 1 else F.lit(0).cast("long")
     filled = F.coalesce(docs[text].cast("string"), F.lit(""))
     found = repeated_intervals(docs.select(ids.alias("id"), filled.alias("text"), F.xxhash64(filled).alias("text_key")))
-    found = materialize(found.groupBy("text_key").agg(F.collect_list(F.struct("begin", "length")).alias("_cut")), spark, "repeats").withColumnRenamed("text_key", "_key")
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in names]).withColumn("_key", F.xxhash64(filled))
-    kept = kept.join(found, "_key", "left").drop("_key")
+    found = materialize(found.groupBy("text_key").agg(F.collect_list(F.struct("begin", "length")).alias("cut")), spark, "repeats")
+    key = unused_name([*docs.columns, *names])
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in names], F.xxhash64(filled).alias(key))
+    kept = kept.join(found.toDF(key, f"{key}_cut"), key, "left").drop(key)
     at = kept.columns.index(text)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ documents are found with a few numpy passes instead of a Python loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,11 @@ NON_ALNUM = np.zeros(256, bool)
 NON_ALNUM[:128] = [not chr(i).isalnum() for i in range(128)]
 
 
+def unused_name(columns: Iterable[str]) -> str:
+    """A column name that none of ``columns`` has."""
+    return max(columns, key=len, default="") + "_"
+
+
 class Texts:
     """Some texts as one byte array; text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
 

@@ -14,6 +14,7 @@ from kibble.llm.jaccard_join import keep_one_of_each
 from kibble.llm.mixing import QUALITY_TARGETS, copies, fit_rates, train_domains, with_posteriors
 from kibble.llm.packing import pack, rank_file
 from kibble.llm.suffix_dedup import remove_repeats
+from kibble.llm.textbytes import unused_name
 from kibble.llm.toxicity import score_toxicity, train_toxicity
 from kibble.session import materialize
 
@@ -44,7 +45,7 @@ def mix_by_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     judged = with_posteriors(docs, model)
     rate = fit_rates(materialize(judged.select("tokens", "posterior"), spark, "posteriors"), QUALITY_TARGETS, least=1.0)
     times = F.array_repeat(F.lit(1), copies(rate, F.col("doc_id")).cast("int"))
-    return judged.withColumn("_copy", F.explode(times)).select(docs.columns)
+    return judged.withColumn(unused_name(judged.columns), F.explode(times)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -16,7 +16,7 @@ from kibble.llm.textbytes import LOWER, NON_ALNUM, Words, texts_of
 GRAMS = (2, 3, 4)
 BITS = 16
 SAMPLE_PER_LANGUAGE = 500
-LANES_BYTES = 1 << 24
+LANES_BYTES = 1 << 22
 UNKNOWN = "und"
 
 # Training sequences: so many at once, of so many words, in runs of one language of this mean length.

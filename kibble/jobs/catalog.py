@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.functions.text import PRICE_SQL, taxonomy_case_sql
+from kibble.operators.versions import number_versions
 from kibble.plans import catalog as plans
 from kibble.session import materialize, scratch_path
 from kibble.sources.tables import read_table
@@ -74,14 +75,11 @@ def track_catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     state = ["name", "price", "breadcrumb"]
     scrapes = (_catalog(spark, base_dir).where(F.col("sku").isNotNull())
                .groupBy("sku", "scraped_at").agg(F.min(F.struct(*state)).alias("state")))
-    by_time = Window.partitionBy("sku").orderBy("scraped_at")
-    # The state is never NULL itself, so the first scrape differs from the missing one before it.
-    changed = (~F.col("state").eqNullSafe(F.lag("state").over(by_time))).cast("int")
-    versions = (scrapes.withColumn("_changed", changed).withColumn("version", F.sum("_changed").over(by_time).cast("int"))
-                .groupBy("sku", "version").agg(F.min("state").alias("state"), F.min("scraped_at").alias("valid_from"),
-                                               F.count(F.lit(1)).alias("scrapes")))
-    until = F.lead("valid_from").over(Window.partitionBy("sku").orderBy("version"))
-    return versions.select("sku", "version", *[f"state.{c}" for c in state], "valid_from", until.alias("valid_to"), "scrapes")
+    versions = number_versions(scrapes, "sku", "scraped_at", "state").groupBy("sku", "version").agg(
+        F.min("state").alias("state"), F.min("scraped_at").alias("valid_from"), F.count(F.lit(1)).alias("scrapes"))
+    versions = materialize(versions, spark, "catalog_versions")
+    following = versions.select("sku", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["sku", "version"], "left").select("sku", "version", *[f"state.{c}" for c in state], "valid_from", "valid_to", "scrapes")
 
 
 # Statements of the results above in DuckDB SQL, over the tables as views.

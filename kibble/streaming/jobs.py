@@ -27,6 +27,7 @@ from kibble.streaming.sinks import (
     append_to_files,
     read_or_empty,
     run_to_end,
+    store_table,
     table_stream,
     write_each_batch,
     write_reduced,
@@ -40,6 +41,11 @@ def _paths(out_dir: str) -> tuple[str, str]:
     return f"{out_dir}/data", f"{out_dir}/_checkpoint"
 
 
+def _table(out_dir: str) -> str:
+    """Where a sink with one row per key lies."""
+    return f"{out_dir.rstrip('/')}/table"
+
+
 def run_classify_catalog(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "*.parquet",
                          max_files: int | None = None) -> DataFrame:
     """Append product rows with their taxonomy category as scrapes arrive."""
@@ -107,7 +113,7 @@ def run_latest_catalog(spark: SparkSession, folder: str, out_dir: str, file_glob
     data, ckpt = _paths(out_dir)
     s = table_stream(spark, folder, CATALOG_SCHEMA, file_glob, max_files).where(F.col("sku").isNotNull())
     run_to_end(write_each_batch(s, write_reduced(data, latest_per_sku), ckpt))
-    return latest_per_sku(read_or_empty(spark, data, CATALOG_SCHEMA))
+    return store_table(latest_per_sku(read_or_empty(spark, data, CATALOG_SCHEMA)), _table(out_dir))
 
 
 def run_dedup_orders(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "*.parquet",
@@ -122,7 +128,7 @@ def run_dedup_orders(spark: SparkSession, folder: str, out_dir: str, file_glob:
         return keep_best_per_key(ranked, "order_id", ["_faults"]).drop("_faults")
 
     run_to_end(write_each_batch(s, write_reduced(data, best), ckpt))
-    return best(read_or_empty(spark, data, ORDER_SCHEMA))
+    return store_table(best(read_or_empty(spark, data, ORDER_SCHEMA)), _table(out_dir))
 
 
 def run_quarantine_orders(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "*.parquet",
@@ -168,8 +174,8 @@ def run_daily_order_counts(spark: SparkSession, folder: str, out_dir: str, file_
             F.count(F.lit(1)).alias("orders"), F.count_if(F.col("payment_txn_success") == "N").alias("failed"))
 
     run_to_end(write_each_batch(s, write_reduced(data, count), ckpt))
-    return read_or_empty(spark, data, DAILY_SCHEMA).groupBy("order_date").agg(
-        F.sum("orders").alias("orders"), F.sum("failed").alias("failed"))
+    daily = read_or_empty(spark, data, DAILY_SCHEMA).groupBy("order_date").agg(F.sum("orders").alias("orders"), F.sum("failed").alias("failed"))
+    return store_table(daily, _table(out_dir))
 
 
 LATE_SCHEMA = T.StructType([

@@ -1,9 +1,9 @@
 """Streaming sources and restart-safe sinks.
 
 Append sinks use Spark's file sink, whose commit log makes every micro-batch land exactly
-once. Sinks that reduce rows write each micro-batch's own result to ``batch=<id>`` and
-are reduced once more when they are read. A batch replayed after a stop rewrites its own
-folder from the same inputs, so nothing is lost or counted twice.
+once. Sinks that reduce rows write each micro-batch's own result to ``batch=<id>``. A batch
+replayed after a stop rewrites its own folder from the same inputs, so nothing is lost or
+counted twice. At the end of a run all batches are reduced into a table with one row per key.
 """
 
 from __future__ import annotations
@@ -64,6 +64,12 @@ def write_reduced(path: str, reduce_rows: Callable[[DataFrame], DataFrame]) -> C
     return handle
 
 
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``rows``, which don't come from it, and read it back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def write_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                      output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
     writer = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)

@@ -1,12 +1,16 @@
 """Integrity laws of the built customer and order tables."""
 
-from datetime import datetime
+import math
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from kibble.jobs import builds, customers
+from kibble.plans.locations import build_locations
 from kibble.sources.tables import ORDER_COLUMNS, read_table
+from support import duckdb_frame
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +56,6 @@ def test_build_is_repeatable_and_faults_keep_rows(spark, small, built):
 
 
 def test_one_time_orders_follow_poisson(spark, medium):
-    import math
-    from collections import Counter
-
     people = customers.build_customers(spark, medium)
     n_customers = people.count()
     rows = builds.build_one_time_orders(spark, medium).select("customer_id").collect()
@@ -66,3 +67,43 @@ def test_one_time_orders_follow_poisson(spark, medium):
         p = math.exp(-2.5) * 2.5 ** k / math.factorial(k)
         se = math.sqrt(p * (1 - p) / n_customers)
         assert abs(per[k] / n_customers - p) <= 4 * se, k
+
+
+def test_locations_are_the_most_populous_places(spark, small):
+    got = build_locations(*[read_table(spark, small, t) for t in ("us_cities", "ca_cities", "world_cities")]).collect()
+    for country, sql in [
+        (["USA"], "SELECT population FROM us_cities ORDER BY population DESC NULLS LAST, id LIMIT 1400"),
+        (["Canada"], "SELECT population FROM ca_cities WHERE postal[1] IN ('L', 'M', 'K', 'N') ORDER BY population DESC NULLS LAST, id LIMIT 100"),
+        (["Australia", "United Kingdom", "Mexico"], "SELECT population FROM world_cities WHERE country IN ('Australia', 'United Kingdom', 'Mexico') ORDER BY population DESC NULLS LAST, id LIMIT 200"),
+    ]:
+        expected = sorted(duckdb_frame(small, sql)["population"].dropna().astype(int))
+        assert expected and sorted(r.population for r in got if r.country in country and r.population is not None) == expected
+    sizes = [-1 if r.population is None else r.population for r in got]
+    assert sizes == sorted(sizes, reverse=True)
+
+
+def test_recurring_orders_repeat_every_fortnight(spark, medium):
+    people = customers.build_customers(spark, medium).count()
+    scraped = dict(read_table(spark, medium, "catalog_scrape").groupBy("sku").count().collect())
+    lines = {}
+    for r in builds.build_recurring_orders(spark, medium).collect():
+        lines.setdefault(r.customer_id, []).append(r)
+    assert abs(len(lines) - 0.2 * people) <= 4 * math.sqrt(0.16 * people) + 0.01 * people
+    redrawn = 0
+    for rows in lines.values():
+        assert len({(r.product_id, r.qty, r.payment_txn_success, r.failure_reason) for r in rows}) == 1
+        dates = sorted({r.datetime.date() for r in rows})
+        assert len(dates) <= 5 and all((b - a).days == 14 for a, b in zip(dates, dates[1:]))
+        assert len(dates) == 5 or dates[-1] + timedelta(14) >= date(2024, 12, 31)
+        assert len(rows) == len(dates) * scraped.get(rows[0].product_id, 1)
+        redrawn += len({r.payment_type for r in rows}) > 1
+    assert redrawn > len(lines) / 2
+
+
+def test_dataset_is_sorted_and_marked_down(spark, small, built):
+    clean = {r.order_id: r for r in built}
+    final = builds.build_dataset_from_tables(spark, small).collect()
+    assert [r.order_id for r in final] == sorted(clean)
+    for r in final:
+        price = clean[r.order_id].price
+        assert r.price == (price * 0.75 if price is not None and r.datetime.month >= 10 else price)

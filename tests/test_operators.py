@@ -1,5 +1,6 @@
 """Operators on small inputs built here, odd rows included."""
 
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from kibble.operators.keys import dense_ids, index_copies
 from kibble.operators.recurrence import expand_recurrence, expand_until, repeat_chains
 from kibble.operators.relational import except_distinct, filter_prefix, top_k
 from kibble.operators.sampling import resample_poisson, sample_exact_n, sample_n
+from kibble.operators.versions import number_versions
 from kibble.plans.orders import one_row_per_sku
 from kibble.sources.tables import ORDER_SCHEMA
 
@@ -199,3 +201,18 @@ def test_expand_until_stops_within_the_second(spark):
                                "id int, at timestamp_ntz")
     got = sorted((r.id, r.occurrence) for r in expand_until(df, "at", 14, ntz(end)).collect())
     assert got == [(1, 0), (1, 1), (2, 0)]
+
+
+def test_versions_of_a_hot_key_go_on_across_ranges(spark):
+    draw = random.Random(6)
+    rows = [(k, t, (draw.choice("ab"),)) for k, n in [("a", 5), ("b", 900), ("c", 1), ("d", 40), ("é", 300)] for t in range(n)]
+    df = spark.createDataFrame(rows, "k string, t int, state struct<v:string>").repartition(5)
+    expected, before = {}, {}
+    for k, t, state in rows:
+        same = k in before and before[k][0] == state
+        before[k] = (state, before[k][1] + (not same) if k in before else 1)
+        expected[k, t] = before[k][1]
+    for partitions in (None, 1, 13):
+        got = number_versions(df, "k", "t", "state", partitions)
+        assert {(r.k, r.t): r.version for r in got.collect()} == expected and got.columns == ["k", "t", "state", "version"]
+    assert number_versions(df.limit(0), "k", "t", "state").count() == 0

@@ -53,6 +53,10 @@ def test_restart_gives_batch_result(spark, small, run, batch, table):
         assert result.count() == expected.count()
         got = {(r.sku, r.scraped_at) for r in result.collect()}
         assert got == {(r.sku, r.scraped_at) for r in expected.collect()}
+    if run is not streams.run_markdown_orders:
+        key = "order_id" if table == "order_export" else "sku"
+        stored = spark.read.parquet(f"{out}/table")
+        assert stored.count() == stored.select(key).distinct().count() == result.count()
 
 
 def test_daily_counts_and_quarantine_after_restart(spark, small):

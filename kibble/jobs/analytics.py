@@ -113,11 +113,15 @@ def customers_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per customer with the usual name, city and canonical country, and the
     number of distinct orders. Ties go to the smallest value; NULL counts only where
     nothing else occurs."""
-    return _orders(spark, base_dir).groupBy("customer_id").agg(
+    orders = _orders(spark, base_dir)
+    usual = orders.groupBy("customer_id").agg(
         F.mode("customer_name", True).alias("customer_name"),
         F.mode("city", True).alias("city"),
-        F.mode(canonical_country(F.col("country"), COUNTRIES), True).alias("country"),
-        F.count_distinct("order_id").alias("orders"))
+        F.mode(canonical_country(F.col("country"), COUNTRIES), True).alias("country"))
+    # A distinct count beside the modes would carry their state through two more aggregates.
+    counts = orders.groupBy("customer_id").agg(F.count_distinct("order_id").alias("orders"))
+    same = usual["customer_id"].eqNullSafe(counts["customer_id"])
+    return usual.join(counts, same).select(usual["customer_id"], "customer_name", "city", "country", "orders")
 
 
 def markdown_effect_by_month(spark: SparkSession, base_dir: str) -> DataFrame:

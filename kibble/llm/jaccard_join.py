@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kibble.llm.components import connected_components
-from kibble.llm.textbytes import Texts, Words, distinct_within, list_column, mix, shingles, sums_within, texts_of, unused_name
+from kibble.llm.textbytes import Texts, Words, binary_column, distinct_within, list_column, mix, shingles, sums_within, texts_of, unused_name
 from kibble.session import materialize
 
 # A size band reaches from its lower bound to this many times as much.
 BAND_RATIO = 1.5
-# Sets and hashes that one tile may hold. A tile pair is compared in one task.
-TILE_SETS = 4096
-TILE_HASHES = 2_000_000
+# Sets and hashes that one tile may hold, where whole sets or only their bitmaps are compared.
+# A tile pair is compared in one task.
+SET_TILE = (4096, 2_000_000)
+BITMAP_TILE = (16384, 16_000_000)
 # Parts of sets that are worked on at once.
 CELLS = 2_000_000
 
@@ -71,12 +72,26 @@ def _signed(column: pa.Array, words: int) -> Iterator[tuple[Texts, np.ndarray, n
         yield texts, values, first, mix(sums_within(mix(values ^ np.uint64(0x5851F42D4C957F2D)), first) + sizes).view(np.int64)
 
 
+def make_bitmaps(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bitmaps of some sets as bytes, one after another, and where each begins.
+
+    A set of n hashes gets the next power of two from 2n bits on, at least 64. The bit of a hash
+    is its remainder by that width, so a wide bitmap can be folded to a narrower one."""
+    sizes = np.diff(first)
+    widths = np.left_shift(1, np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64))
+    begins = np.concatenate([[0], np.cumsum(widths)])
+    bits = np.zeros(begins[-1], bool)
+    bits[np.repeat(begins[:-1], sizes) + (values & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little"), begins // 8
+
+
 def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Size and signature of the shingle set of every text."""
+    """Size, signature and bitmap of the shingle set of every text."""
     for batch in batches:
-        for texts, _, first, signature in _signed(batch.column("text"), words):
-            yield pa.record_batch([batch.column("id")[texts.rows], batch.column("text_key")[texts.rows], pa.array(np.diff(first).astype(np.int64)), pa.array(signature)],
-                                  ["id", "text_key", "n_shingles", "signature"])
+        for texts, values, first, signature in _signed(batch.column("text"), words):
+            yield pa.record_batch([batch.column("id")[texts.rows], batch.column("text_key")[texts.rows], pa.array(np.diff(first).astype(np.int64)),
+                                   pa.array(signature), binary_column(*make_bitmaps(values, first))],
+                                  ["id", "text_key", "n_shingles", "signature", "bitmap"])
 
 
 def _part_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -115,72 +130,109 @@ def _read_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             })
 
 
-def link_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
+class _Bitmaps:
+    """Bitmaps in ascending order of set sizes, hence of widths, with one column for each set."""
+
+    def __init__(self, bitmaps: list[bytes]):
+        self._words = np.array([len(b) // 8 for b in bitmaps])
+        self._columns = {}
+        for words in np.unique(self._words):
+            of_width = b"".join(bitmaps[i] for i in np.flatnonzero(self._words == words))
+            self._columns[words, words] = np.ascontiguousarray(np.frombuffer(of_width, np.uint64).reshape(-1, words).T)
+
+    def _folded(self, words: int, to: int) -> np.ndarray:
+        if (words, to) not in self._columns:
+            self._columns[words, to] = np.bitwise_or.reduce(self._columns[words, words].reshape(words // to, to, -1), axis=0)
+        return self._columns[words, to]
+
+    def only_one(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bits that only set ``i`` has, and bits that only the other has, for each of some sets from ``i`` on."""
+        words = self._words[i]
+        mine = self._folded(words, words)[:, i - np.searchsorted(self._words, words)][:, None]
+        only_i, only_other = [], []
+        for wide in np.unique(self._words[others]):
+            at = others[self._words[others] == wide] - np.searchsorted(self._words, wide)
+            whole = at[-1] - at[0] + 1 == len(at)
+            bits = self._folded(wide, words)[:, slice(at[0], at[-1] + 1) if whole else at]
+            only_i.append(np.bitwise_count(mine & ~bits).sum(axis=0, dtype=np.int64))
+            only_other.append(np.bitwise_count(bits & ~mine).sum(axis=0, dtype=np.int64))
+        return np.concatenate(only_i), np.concatenate(only_other)
+
+
+def link_sets(sizes: np.ndarray, bitmaps: list[bytes], sides: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Links that join all sets that links of at least ``percent`` join (a spanning forest).
 
-    ``sets`` are sorted and distinct hashes. Where ``sides`` holds two values, only sets of
-    different sides are compared. Every set has a bitmap with a bit for each hash modulo its
-    width. A bit that only one of two sets has is a hash that only this one has, so counting
-    such bits bounds the overlap from above. Only pairs that this bound allows are intersected,
-    and only while they are not joined yet."""
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sizes = np.array([len(sets[i]) for i in order])
-    width = 1 << max(10, int(2 * sizes.max()).bit_length())
-    bits = np.zeros((len(sets), width // 8), np.uint8)
-    for row, i in enumerate(order):
-        slot = sets[i] % np.uint64(width)
-        np.bitwise_or.at(bits[row], (slot >> np.uint64(3)).astype(np.int64), np.left_shift(1, slot & np.uint64(7)).astype(np.uint8))
-    bits = bits.view(np.uint64)
-    side = np.asarray(sides)[order]
+    Where ``sides`` holds two values, only sets of different sides are compared. A bit that only
+    one of two bitmaps has stands for a hash that only this set has, so counting such bits bounds
+    the overlap from above. Without ``sets``, all pairs that this bound allows are linked. With
+    them (sorted and distinct hashes), such pairs are intersected, while they are not joined yet."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, side = np.asarray(sizes)[order], np.asarray(sides)[order]
+    bits = _Bitmaps([bitmaps[i] for i in order])
     two_sided = len(np.unique(side)) > 1
-    root = np.arange(len(sets))
+    root = np.arange(len(order))
     links = []
-    for i in range(len(sets)):
+    for i in range(len(order)):
         stop = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
-        others = np.arange(i + 1, stop)
-        others = others[root[others] != root[i]]
+        apart = root[i + 1 : stop] != root[i]
         if two_sided:
-            others = others[side[others] != side[i]]
+            apart &= side[i + 1 : stop] != side[i]
+        others = i + 1 + np.flatnonzero(apart)
         if not len(others):
             continue
-        only_i = np.bitwise_count(bits[i] & ~bits[others]).sum(axis=1)
-        only_other = np.bitwise_count(bits[others] & ~bits[i]).sum(axis=1)
-        bound = np.minimum(sizes[i] - only_i.astype(np.int64), sizes[others] - only_other.astype(np.int64))
+        only_i, only_other = bits.only_one(i, others)
+        bound = np.minimum(sizes[i] - only_i, sizes[others] - only_other)
         for j in others[(100 + percent) * bound >= percent * (sizes[i] + sizes[others])]:
             if root[i] == root[j]:
                 continue
-            a, b = sets[order[i]], sets[order[j]]
-            common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-            if 100 * common >= percent * (len(a) + len(b) - common):
-                links.append((int(order[i]), int(order[j])))
-                root[root == root[j]] = root[i]
+            if sets is not None:
+                a, b = sets[order[i]], sets[order[j]]
+                common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+                if 100 * common < percent * (len(a) + len(b) - common):
+                    continue
+            links.append((int(order[i]), int(order[j])))
+            root[root == root[j]] = root[i]
     return links
 
 
 def _link_tiles(group: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) within one pair of tiles, by whole sets if ``group`` has their hashes and by bitmaps alone if not."""
     seen: dict[int, int] = {}
     for row, signature in enumerate(group["signature"].to_pylist()):
         seen.setdefault(signature, row)
-    rows = list(seen.values())
-    hashes = group["hashes"].combine_chunks()
-    values, first = hashes.values.to_numpy().view(np.uint64), hashes.offsets.to_numpy()
-    sets = [values[first[r] : first[r + 1]] for r in rows]
-    links = link_sets(sets, group["tile"].to_numpy()[rows], percent) if len(rows) > 1 else []
-    names = list(seen)
+    names, rows = list(seen), np.array(list(seen.values()))
+    if "hashes" in group.column_names:
+        hashes = group["hashes"].combine_chunks()
+        values, first = hashes.values.to_numpy().view(np.uint64), hashes.offsets.to_numpy()
+        sets = [values[first[r] : first[r + 1]] for r in rows]
+        sizes = np.array([len(s) for s in sets])
+        data, begins = make_bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+        bitmaps = [data[a:b].tobytes() for a, b in zip(begins, begins[1:])]
+    else:
+        sets, sizes, bitmaps = None, group["n_shingles"].to_numpy()[rows], group["bitmap"].take(rows).to_pylist()
+    links = link_sets(sizes, bitmaps, group["tile"].to_numpy()[rows], percent, sets) if len(rows) > 1 else []
     return pa.table({"a": pa.array([names[i] for i, _ in links], pa.int64()), "b": pa.array([names[j] for _, j in links], pa.int64())})
 
 
-def _tile_pairs(candidates: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of ``sets``, which hold their ``pairs`` of tiles and what ``_link_tiles`` compares."""
+    others = [c for c in sets.columns if c != "pairs"]
+    return (sets.select(*others, F.explode("pairs").alias("p")).select(*others, "p.*")
+            .groupBy("block", "low", "high").applyInArrow(lambda group: _link_tiles(group, percent), "a long, b long"))
+
+
+def _tile_pairs(candidates: DataFrame, percent: int, limits: tuple[int, int]) -> DataFrame:
     """Add ``pairs``: each pair of tiles in which a set is compared.
 
-    Sets that may be linked lie in one ``block``. A block within the tile limits is one tile.
+    Sets that may be linked lie in one ``block``. A block within the ``limits`` of a tile is one tile.
     A larger one is cut into bands of sizes so that links join equal or neighbouring bands,
     and each band by hash into tiles within the limits; then any two tiles of such bands meet."""
+    most_sets, most_hashes = limits
     blocks = candidates.groupBy("block").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("held"))
-    one = (F.col("sets") <= TILE_SETS) & (F.col("held") <= TILE_HASHES)
+    one = (F.col("sets") <= most_sets) & (F.col("held") <= most_hashes)
     band = F.when(one, 0).otherwise(F.floor(F.log("n_shingles") / math.log(100 / percent + 1e-9)) if percent < 100 else F.col("n_shingles"))
     banded = candidates.join(blocks, "block").withColumn("band", band.cast("long"))
-    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("n_shingles") / TILE_HASHES))
+    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / most_sets, F.sum("n_shingles") / most_hashes))
     counts = banded.groupBy("block", "band").agg(tiles.alias("tiles"))
     near = counts.select("block", F.col("band").alias("other"), "tiles", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
     near = near.groupBy("block", "band").agg(F.collect_list(F.struct("other", "tiles")).alias("near"),
@@ -192,10 +244,11 @@ def _tile_pairs(candidates: DataFrame, percent: int) -> DataFrame:
             .withColumn("pairs", F.transform(others, lambda o: F.struct(
                 F.col("block"), F.least("mine", o).alias("low"), F.greatest("mine", o).alias("high"),
                 F.xxhash64("mine").alias("tile"))))
-            .select("id", "text_key", "signature", "pairs"))
+            .select(*[c for c in candidates.columns if c != "block"], "pairs"))
 
 
-def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80,
+                    bitmap_tile: tuple[int, int] = BITMAP_TILE, set_tile: tuple[int, int] = SET_TILE) -> DataFrame:
     """One row (id, n_shingles, component_id) for each row of ``docs``.
 
     A text's set holds its distinct runs of ``words`` words, parted by ASCII white space and
@@ -211,12 +264,16 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
        so many parts that linked sets must agree in some part (see ``_parts``), however common
        single shingles are. Sets that share a part may be linked.
     2. Connected sets of such candidates form a block, cut into tiles by size (``_tile_pairs``).
-    3. Tile pairs are compared by bitmaps, then by exact intersection (``link_sets``).
+       Long passages that many texts share make large blocks, so only the bitmaps of the sets
+       travel to their tiles. What the bitmaps allow to be linked forms new, smaller blocks.
+    3. Whole sets travel to the tiles of these, to be compared by exact intersection (``link_sets``).
+
+    ``bitmap_tile`` and ``set_tile`` limit the sets and hashes of a tile, not the result.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
                        F.xxhash64(F.col(text_column)).alias("text_key"))
-    signed = materialize(rows.mapInArrow(lambda batches: _sign(batches, words), "id long, text_key long, n_shingles long, signature long"), spark, "shingle_sets")
+    signed = materialize(rows.mapInArrow(lambda batches: _sign(batches, words), "id long, text_key long, n_shingles long, signature long, bitmap binary"), spark, "shingle_sets")
 
     # Keys are many times more than sets. They go straight into the shuffle, which costs a second look at the texts but no storage.
     keys = rows.select("text").mapInArrow(lambda batches: _part_keys(batches, words, percent), "signature long, key long")
@@ -224,15 +281,15 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = connected_components(least.where("signature != least").select("signature", "least").distinct())
 
     classes = signed.where("n_shingles > 0").groupBy("signature").agg(
-        F.min(F.struct("id", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"), F.min("id").alias("least_id"))
-    candidates = (classes.join(blocks.withColumnRenamed("node", "signature"), "signature")
-                  .select("signature", "n_shingles", "first.*", F.col("component").alias("block")))
-    chosen = _tile_pairs(candidates, percent).alias("c")
+        F.min(F.struct("id", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"), F.min("id").alias("least_id"), F.max("bitmap").alias("bitmap"))
+    in_blocks = lambda nodes: classes.join(nodes.select(F.col("node").alias("signature"), F.col("component").alias("block")), "signature")
+    similar = _links(_tile_pairs(in_blocks(blocks).select("signature", "n_shingles", "bitmap", "block"), percent, bitmap_tile), percent)
+    candidates = in_blocks(connected_components(similar)).select("signature", "n_shingles", "first.*", "block")
+    chosen = _tile_pairs(candidates, percent, set_tile).alias("c")
     texts = rows.alias("r").join(chosen, F.expr("r.id <=> c.id AND r.text_key = c.text_key")).select("text", "signature", "pairs")
     pair = "struct<block:long,low:struct<band:long,part:long>,high:struct<band:long,part:long>,tile:long>"
     sets = texts.mapInArrow(lambda batches: _read_sets(batches, words), f"signature long, pairs array<{pair}>, hashes array<long>")
-    links = (sets.select("signature", "hashes", F.explode("pairs").alias("p")).select("signature", "hashes", "p.*")
-             .groupBy("block", "low", "high").applyInArrow(lambda group: _link_tiles(group, percent), "a long, b long"))
+    links = _links(sets, percent)
     joined = connected_components(links).withColumnRenamed("node", "signature")
 
     named = classes.join(joined, "signature", "left").withColumn("component", F.coalesce("component", "signature"))

@@ -160,3 +160,8 @@ def sums_within(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 def list_column(values: np.ndarray, first: np.ndarray) -> pa.Array:
     """One Arrow list per text from its part of ``values``."""
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
+
+
+def binary_column(data: np.ndarray, first: np.ndarray) -> pa.Array:
+    """One binary value per text from its part of the bytes ``data``."""
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(data)])

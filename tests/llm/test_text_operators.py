@@ -46,8 +46,8 @@ def test_suffix_array_sorts_suffixes(letters):
     assert suffix_array(np.array(letters, int)).tolist() == sorted(range(len(letters)), key=lambda i: letters[i:])
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_jaccard_classes_match_all_pairs(docs, odd_texts, size, percent):
+@pytest.mark.parametrize("size, percent, tiles", [(3, 90, {}), (5, 80, {}), (5, 40, {"bitmap_tile": (3, 200), "set_tile": (2, 150)})])
+def test_jaccard_classes_match_all_pairs(docs, odd_texts, size, percent, tiles):
     sets = []
     for i, text in odd_texts:
         w = words_of(text)
@@ -59,7 +59,30 @@ def test_jaccard_classes_match_all_pairs(docs, odd_texts, size, percent):
                 root = [root[b] if r == root[a] else r for r in root]
     least = {r: min((odd_texts[k][0] for k in range(len(root)) if root[k] == r and odd_texts[k][0] is not None), default=None) for r in root}
     expected = Counter((i, len(s), least[r]) for (i, _), s, r in zip(odd_texts, sets, root))
-    assert Counter(map(tuple, jaccard_join.jaccard_classes(docs, words=size, percent=percent).collect())) == expected
+    assert Counter(map(tuple, jaccard_join.jaccard_classes(docs, words=size, percent=percent, **tiles).collect())) == expected
+
+
+def test_links_of_overlapping_sets_match_all_pairs():
+    """Bitmaps alone lose no link, and add none once whole sets are compared."""
+    draw = np.random.default_rng(5)
+    pool = draw.integers(0, 1 << 62, 400).astype(np.uint64)
+    sets = [np.unique(draw.choice(pool[: draw.integers(30, 400)], draw.integers(1, 300))) for _ in range(150)]
+    sets += [np.unique(np.append(s[draw.random(len(s)) > 0.05], pool[0])) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    data, begins = jaccard_join.make_bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+    bitmaps = [data[a:b].tobytes() for a, b in zip(begins, begins[1:])]
+
+    def classes(links):
+        root = np.arange(len(sets))
+        for a, b in links:
+            root[root == root[a]] = root[b]
+        return [frozenset(np.flatnonzero(root == r)) for r in root]
+
+    common = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    exact = classes(zip(*np.nonzero(linked)))
+    assert classes(jaccard_join.link_sets(sizes, bitmaps, np.zeros(len(sets)), 80, sets)) == exact
+    assert all(a >= b for a, b in zip(classes(jaccard_join.link_sets(sizes, bitmaps, np.zeros(len(sets)), 80)), exact))
 
 
 def test_repeats_match_all_windows(docs, odd_texts):

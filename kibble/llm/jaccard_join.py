@@ -131,32 +131,51 @@ def _read_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
 
 
 class _Bitmaps:
-    """Bitmaps in ascending order of set sizes, hence of widths, with one column for each set."""
+    """Bitmaps in ascending order of set sizes, hence of widths, with one column for each set.
 
-    def __init__(self, bitmaps: list[bytes]):
+    They are compared a quarter at a time, as the first one rules out most unrelated sets."""
+
+    def __init__(self, bitmaps: list[bytes], sizes: np.ndarray, percent: int):
+        self._sizes, self._percent = sizes, percent
         self._words = np.array([len(b) // 8 for b in bitmaps])
-        self._columns = {}
+        self._first = np.searchsorted(self._words, self._words)
+        self._whole = {}
         for words in np.unique(self._words):
             of_width = b"".join(bitmaps[i] for i in np.flatnonzero(self._words == words))
-            self._columns[words, words] = np.ascontiguousarray(np.frombuffer(of_width, np.uint64).reshape(-1, words).T)
-
-    def _folded(self, words: int, to: int) -> np.ndarray:
-        if (words, to) not in self._columns:
-            self._columns[words, to] = np.bitwise_or.reduce(self._columns[words, words].reshape(words // to, to, -1), axis=0)
-        return self._columns[words, to]
-
-    def only_one(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bits that only set ``i`` has, and bits that only the other has, for each of some sets from ``i`` on."""
-        words = self._words[i]
-        mine = self._folded(words, words)[:, i - np.searchsorted(self._words, words)][:, None]
-        only_i, only_other = [], []
-        for wide in np.unique(self._words[others]):
-            at = others[self._words[others] == wide] - np.searchsorted(self._words, wide)
-            whole = at[-1] - at[0] + 1 == len(at)
-            bits = self._folded(wide, words)[:, slice(at[0], at[-1] + 1) if whole else at]
-            only_i.append(np.bitwise_count(mine & ~bits).sum(axis=0, dtype=np.int64))
-            only_other.append(np.bitwise_count(bits & ~mine).sum(axis=0, dtype=np.int64))
-        return np.concatenate(only_i), np.concatenate(only_other)
+            self._whole[words] = np.ascontiguousarray(np.frombuffer(of_width, np.uint64).reshape(-1, words).T)
+        self._quarters = {}
+
+    def _folded(self, words: int, to: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The quarters of all bitmaps of a width, folded to another, and the number of bits in each."""
+        if (words, to) not in self._quarters:
+            folded = np.bitwise_or.reduce(self._whole[words].reshape(words // to, to, -1), axis=0)
+            quarters = np.array_split(folded, min(4, to))
+            self._quarters[words, to] = [(q, np.bitwise_count(q).sum(axis=0, dtype=np.int64)) for q in quarters]
+        return self._quarters[words, to]
+
+    def allowed(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Those ``others``, sets after ``i``, whose overlap with set ``i`` may be large enough for a link."""
+        words, column = self._words[i], i - self._first[i]
+        mine = [(bits[:, column][:, None], counts[column]) for bits, counts in self._folded(words, words)]
+        found = []
+        while len(others):
+            begin = self._first[others[0]]
+            same_width = np.searchsorted(others, np.searchsorted(self._words, self._words[begin], side="right"))
+            left, others = others[:same_width], others[same_width:]
+            least = -(-self._percent * (self._sizes[i] + self._sizes[left]) // (100 + self._percent))
+            # Hashes that only one of the two sets may have.
+            room_i, room_other = self._sizes[i] - least, self._sizes[left] - least
+            for (bits_i, count_i), (bits, counts) in zip(mine, self._folded(self._words[begin], words)):
+                at = left - begin
+                near = slice(at[0], at[-1] + 1) if at[-1] - at[0] + 1 == len(at) else at
+                common = np.bitwise_count(bits_i & bits[:, near]).sum(axis=0, dtype=np.int64)
+                room_i, room_other = room_i - count_i + common, room_other - counts[near] + common
+                possible = np.flatnonzero((room_i >= 0) & (room_other >= 0))
+                left, room_i, room_other = left[possible], room_i[possible], room_other[possible]
+                if not len(left):
+                    break
+            found.append(left)
+        return np.concatenate(found)
 
 
 def link_sets(sizes: np.ndarray, bitmaps: list[bytes], sides: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
@@ -168,7 +187,7 @@ def link_sets(sizes: np.ndarray, bitmaps: list[bytes], sides: np.ndarray, percen
     them (sorted and distinct hashes), such pairs are intersected, while they are not joined yet."""
     order = np.argsort(sizes, kind="stable")
     sizes, side = np.asarray(sizes)[order], np.asarray(sides)[order]
-    bits = _Bitmaps([bitmaps[i] for i in order])
+    bits = _Bitmaps([bitmaps[i] for i in order], sizes, percent)
     two_sided = len(np.unique(side)) > 1
     root = np.arange(len(order))
     links = []
@@ -180,9 +199,7 @@ def link_sets(sizes: np.ndarray, bitmaps: list[bytes], sides: np.ndarray, percen
         others = i + 1 + np.flatnonzero(apart)
         if not len(others):
             continue
-        only_i, only_other = bits.only_one(i, others)
-        bound = np.minimum(sizes[i] - only_i, sizes[others] - only_other)
-        for j in others[(100 + percent) * bound >= percent * (sizes[i] + sizes[others])]:
+        for j in bits.allowed(i, others):
             if root[i] == root[j]:
                 continue
             if sets is not None:
@@ -285,7 +302,8 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     in_blocks = lambda nodes: classes.join(nodes.select(F.col("node").alias("signature"), F.col("component").alias("block")), "signature")
     similar = _links(_tile_pairs(in_blocks(blocks).select("signature", "n_shingles", "bitmap", "block"), percent, bitmap_tile), percent)
     candidates = in_blocks(connected_components(similar)).select("signature", "n_shingles", "first.*", "block")
-    chosen = _tile_pairs(candidates, percent, set_tile).alias("c")
+    # Written first, so that Spark knows its size and shuffles no texts while it is small enough to broadcast.
+    chosen = materialize(_tile_pairs(candidates, percent, set_tile).select("id", "text_key", "signature", "pairs"), spark, "candidate_sets").alias("c")
     texts = rows.alias("r").join(chosen, F.expr("r.id <=> c.id AND r.text_key = c.text_key")).select("text", "signature", "pairs")
     pair = "struct<block:long,low:struct<band:long,part:long>,high:struct<band:long,part:long>,tile:long>"
     sets = texts.mapInArrow(lambda batches: _read_sets(batches, words), f"signature long, pairs array<{pair}>, hashes array<long>")

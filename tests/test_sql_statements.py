@@ -2,7 +2,7 @@
 
 import pytest
 
-from kibble.jobs import analytics, builds, catalog, cities, features, mart, matching, orders, patterns, reorders
+from kibble.jobs import analytics, builds, catalog, cities, features, mart, matching, orders, patterns, recommendations, reorders
 from kibble.streaming import jobs as streams
 from support import assert_same_rows, duckdb_frame
 
@@ -48,6 +48,7 @@ CASES = [
     (matching.match_unknown_products, matching.MATCH_UNKNOWN_PRODUCTS_SQL),
     (features.build_order_features, features.BUILD_ORDER_FEATURES_SQL),
     (features.measure_price_response, features.MEASURE_PRICE_RESPONSE_SQL),
+    (recommendations.recommend_related_products, recommendations.RECOMMEND_RELATED_PRODUCTS_SQL),
     (patterns.find_order_patterns, patterns.FIND_ORDER_PATTERNS_SQL),
     (mart.build_order_mart, mart.BUILD_ORDER_MART_SQL),
     (builds.export_orders_csv, builds.EXPORT_ORDERS_CSV_SQL),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from kibble.session import materialize
 from kibble.sources.tables import read_table
 
 LEAST_SIMILARITY = 0.7
+# Titles of either side that one task compares.
+BLOCK = (16384, 32768)
+# Bits of the bitmap of a title, a multiple of 64.
+BITS = 128
 
 
 def comparable_title(title: Column) -> Column:
@@ -16,33 +22,74 @@ def comparable_title(title: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(title), "[ \t\r\n]+", " "))
 
 
-def title_grams(title: Column) -> Column:
-    """The distinct sequences of three consecutive characters."""
-    return F.when(F.length(title) >= 3, F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(title) - 2), lambda i: F.substring(title, i, F.lit(3))))).otherwise(F.array().cast("array<string>"))
-
-
-def similar_titles(left: DataFrame, right: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+def title_grams(titles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences of three consecutive characters of each title as sorted numbers, and where each title's begin."""
+    texts = [t.decode(errors="surrogateescape") for t in titles.cast(pa.binary()).to_pylist()]
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    lengths = np.array([len(t) for t in texts], np.int64)
+    counts = np.maximum(lengths - 2, 0)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    at = np.arange(len(owner)) + np.repeat(np.cumsum(lengths) - lengths - (np.cumsum(counts) - counts), counts)
+    # A code point has 21 bits.
+    grams = points[at] << 42 | points[at + 1] << 21 | points[at + 2] if len(at) else at
+    order = np.lexsort((grams, owner))
+    grams, owner = grams[order], owner[order]
+    new = (np.diff(grams, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0)
+    return grams[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
+
+
+def _compare(group: pa.Table, least: float) -> pa.Table:
+    """Similar titles among those of the two sides in ``group``.
+
+    Each title has a bitmap of its sequences. A bit that two bitmaps differ in stands for a sequence that only one of
+    the titles has, which rules out most pairs; the sequences of the others are counted."""
+    titles, right_side = group["title"].combine_chunks(), group["right_side"].to_numpy()
+    grams, first = title_grams(titles)
+    sizes = np.diff(first)
+    kinds, grams = np.unique(grams, return_inverse=True)
+    bits = np.zeros((len(titles), BITS), bool)
+    bits[np.repeat(np.arange(len(titles)), sizes), kinds[grams] % 1_000_003 % BITS] = True
+    bitmaps = np.ascontiguousarray(np.packbits(bits, axis=1).view(np.uint64).T)
+
+    right = np.flatnonzero(right_side & (sizes > 0))
+    right = right[np.argsort(sizes[right], kind="stable")]
+    right_sizes, right_bitmaps = sizes[right], bitmaps[:, right]
+    # Two titles may have so many sequences apart, for each that they have.
+    apart = (1 - least) / (1 + least)
+    room, held = (right_sizes * apart + 1e-6).astype(np.float32), np.zeros(len(kinds), bool)
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for i in np.flatnonzero(~right_side & (sizes > 0)):
+        a, b = np.searchsorted(right_sizes, [sizes[i] * least - 1e-6, sizes[i] / least + 1e-6])
+        differ = sum(np.bitwise_count(row[a:b] ^ mine) for row, mine in zip(right_bitmaps, bitmaps[:, i]))
+        near = right[a + np.flatnonzero(differ <= room[a:b] + np.float32(sizes[i] * apart + 1e-3))]
+        if not len(near):
+            continue
+        begins = np.cumsum(sizes[near]) - sizes[near]
+        mine = grams[first[i] : first[i + 1]]
+        held[mine] = True
+        inside = np.arange(sizes[near].sum()) + np.repeat(first[near] - begins, sizes[near])
+        common = np.add.reduceat(held[grams[inside]].astype(np.int64), begins)
+        held[mine] = False
+        similarity = common / (sizes[i] + sizes[near] - common)
+        good = similarity >= least
+        found.append((np.full(good.sum(), i), near[good], similarity[good]))
+    left, near, similarity = (np.concatenate(x) for x in zip(*found)) if found else (right[:0], right[:0], np.zeros(0))
+    return pa.table({"left_title": titles.take(pa.array(left)), "right_title": titles.take(pa.array(near)), "similarity": pa.array(similarity)})
+
+
+def similar_titles(left: DataFrame, right: DataFrame, least: float = LEAST_SIMILARITY, block: tuple[int, int] = BLOCK) -> DataFrame:
     """Pairs (left_title, right_title, similarity) of distinct titles (column ``title``) that share at
     least ``least`` of the three-character sequences found in either. No such pair is missed.
 
-    Sequences are ranked from rare to common. Two titles that similar share one of the
-    rarest of each, so only titles that do are compared, and a sequence that many titles hold brings few together.
-    Pairs that share several are returned several times."""
-    sides = [side.select("title", title_grams(F.col("title")).alias("grams")).where(F.size("grams") > 0) for side in (left, right)]
-    held = sides[0].select(F.explode("grams").alias("gram")).unionByName(sides[1].select(F.explode("grams").alias("gram")))
-    ranks = materialize(held.groupBy("gram").agg(F.count(F.lit(1)).alias("titles")), left.sparkSession, "title_sequences")
-
-    def rarest(side: DataFrame, name: str) -> DataFrame:
-        ranked = side.select("title", F.explode("grams").alias("gram")).join(ranks, "gram").groupBy("title").agg(F.sort_array(F.collect_list(F.struct("titles", "gram"))).alias("ranked"))
-        grams = F.col("ranked.gram")
-        needed = F.size(grams) - F.ceil(F.size(grams) * F.lit(least) - 1e-9).cast("int") + 1
-        return ranked.select(F.col("title").alias(f"{name}_title"), grams.alias(f"{name}_grams"), F.explode(F.slice(grams, F.lit(1), needed)).alias("gram"))
-
-    pairs = rarest(sides[0], "left").join(rarest(sides[1], "right"), "gram")
-    sizes = F.size("left_grams"), F.size("right_grams")
-    near = pairs.where(F.least(*sizes) >= F.greatest(*sizes) * F.lit(least) - 1e-9)
-    common = F.size(F.array_intersect("left_grams", "right_grams"))
-    return near.select("left_title", "right_title", (common / (sizes[0] + sizes[1] - common)).alias("similarity")).where(F.col("similarity") >= least)
+    Titles of a shop are made of the same few words, so hardly any sequence tells them apart. Both sides are
+    therefore dealt into blocks of about ``block`` titles, and each two blocks are compared in one task by bitmaps."""
+    parts = [max(1, -(-side.count() // size)) for side, size in zip((left, right), block)]
+    of_part = lambda k: F.pmod(F.xxhash64("title"), F.lit(parts[k]))
+    every = lambda k: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts[k] - 1).cast("long")))
+    sides = (left.select("title", F.lit(False).alias("right_side"), of_part(0).alias("left_part"), every(1).alias("right_part")),
+             right.select("title", F.lit(True).alias("right_side"), every(0).alias("left_part"), of_part(1).alias("right_part")))
+    return (sides[0].unionByName(sides[1]).where("title IS NOT NULL").groupBy("left_part", "right_part")
+            .applyInArrow(lambda group: _compare(group, least), "left_title string, right_title string, similarity double"))
 
 
 def match_unknown_products(spark: SparkSession, base_dir: str, least: float = LEAST_SIMILARITY) -> DataFrame:

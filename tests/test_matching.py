@@ -24,6 +24,18 @@ def test_misspelt_titles_are_found(spark):
         assert got == {pair: s for pair, s in expected.items() if s >= least}
 
 
+def test_blocks_do_not_change_matches(spark):
+    """Titles made of the same words meet in blocks; no sequence that they share brings them into a join."""
+    titles = [f"{a} {b} {c}, {d} oz" for a, b, c, d in itertools.product(("acme", "bobo"), ("dog", "cat"), ("bed", "treats", "toy"), (6, 12, 24))]
+    sides = [spark.createDataFrame([(t,) for t in side], "title string") for side in (titles[::3], titles)]
+    found = similar_titles(*sides, 0.6)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    expected = {(a, b) for a, b in itertools.product(titles[::3], titles) if len(grams(a) & grams(b)) >= 0.6 * len(grams(a) | grams(b))}
+    for pairs in (found, similar_titles(*sides, 0.6, block=(5, 7))):
+        rows = [(r.left_title, r.right_title) for r in pairs.collect()]
+        assert len(rows) == len(expected) and set(rows) == expected
+
+
 def test_case_and_spaces_do_not_count(spark):
     df = spark.createDataFrame([(" Dog\t BED \n",), (None,)], "t string").select(comparable_title(F.col("t")).alias("t"))
     assert [r.t for r in df.collect()] == ["dog bed", None]

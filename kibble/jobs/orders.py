@@ -163,7 +163,8 @@ def quarantine_faulty_orders(spark: SparkSession, base_dir: str, quarantine_path
 
 def repair_order_faults(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country spelling and category restored; unrecoverable values set to NULL."""
-    latest = latest_per_sku(read_table(spark, base_dir, "catalog_scrape"))
+    # Of scrapes at one time the largest by column order counts, which columns after the breadcrumb cannot change.
+    latest = latest_per_sku(read_table(spark, base_dir, "catalog_scrape").select("sku", "name", "price", "breadcrumb", "scraped_at"))
     categories = latest.select(F.col("sku").alias("product_id"),
                                classify_keywords("breadcrumb").alias("repaired_category"))
     return faults.repair_faults(_orders(spark, base_dir), categories)

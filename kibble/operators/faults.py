@@ -57,14 +57,16 @@ def split_faulty(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repair_faults(orders: DataFrame, categories: DataFrame) -> DataFrame:
     """Restore country spelling; blank category from ``categories`` (``product_id``,
     ``repaired_category``), NULL when unknown; qty outside 1-5 and blank payment type
-    become NULL. Row count and order of columns are kept."""
+    become NULL. Row count and order of columns are kept.
+
+    Only lines with a blank category are joined, so the many lines of a popular product stay apart."""
     cols = orders.columns
-    x = orders.join(categories, "product_id", "left")
+    blank = F.coalesce(F.col("product_category") == F.lit(""), F.lit(False))
+    found = orders.where(blank).join(categories, "product_id", "left").withColumn("product_category", F.col("repaired_category"))
+    x = orders.where(~blank).unionByName(found.select(*cols))
     fixed = {
         "country": canonical_country(F.col("country"), COUNTRIES),
         "qty": F.when((F.col("qty") < 1) | (F.col("qty") > 5), F.lit(None).cast("long")).otherwise(F.col("qty")),
-        "product_category": F.when(F.col("product_category") == F.lit(""), F.col("repaired_category"))
-                             .otherwise(F.col("product_category")),
         "payment_type": F.when(F.col("payment_type") == F.lit(""), F.lit(None).cast("string"))
                          .otherwise(F.col("payment_type")),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kibble.functions.timeparts import ntz, seasonal_adjust
 from kibble.operators import keys as keys_module
-from kibble.operators.faults import dedup_by_fewest_faults, inject_faults
+from kibble.operators.faults import dedup_by_fewest_faults, inject_faults, repair_faults
 from kibble.operators.keys import dense_ids, index_copies
 from kibble.operators.recurrence import expand_recurrence, expand_until, repeat_chains
 from kibble.operators.relational import except_distinct, filter_prefix, top_k
@@ -17,6 +17,16 @@ from kibble.plans.orders import one_row_per_sku
 from kibble.sources.tables import ORDER_SCHEMA
 
 
+def test_lines_of_a_popular_product_stay_apart_in_repair(spark):
+    lines = spark.range(4000, numPartitions=4).select(F.lit("p").alias("product_id"), F.lit("usa").alias("country"), F.lit(1).cast("long").alias("qty"),
+                                                      F.when(F.col("id") % 100 == 0, "").otherwise("toys").alias("product_category"), F.lit("").alias("payment_type"))
+    categories = spark.createDataFrame([("p", "beds")], "product_id string, repaired_category string").hint("shuffle_hash")
+    got = repair_faults(lines.hint("shuffle_hash"), categories).withColumn("part", F.spark_partition_id())
+    assert {(r.product_category, r.country, r.payment_type): r["count"] for r in got.groupBy("product_category", "country", "payment_type").count().collect()} == {
+        ("toys", "USA", None): 3960, ("beds", "USA", None): 40}
+    assert max(r["count"] for r in got.groupBy("part").count().collect()) <= 1000
+
+
 def test_filter_prefix_first_character_only(spark):
     # Made-up postal prefixes.
     df = spark.createDataFrame([("M5V",), ("K1A H2X",), ("H2X K1A",), ("m5v",), (None,), (" M5V",), ("",)], "postal string")

@@ -197,22 +197,24 @@ def check_order_integrity(spark: SparkSession, base_dir: str, cfg: OrderConfig =
                 | ((succ == "Y") & F.coalesce(reason != "", F.lit(False)))
                 | ((succ == "N") & F.coalesce(reason == "", F.lit(True))))
     out_of_span = (F.col("datetime") < ntz(cfg.start)) | (F.col("datetime") > ntz(cfg.end))
-    known = o.join(skus, o["product_id"] == skus["sku"], "left")
-    row_rules = known.agg(
+    row_rules = o.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct("order_id").alias("d_order"),
-        F.count_distinct("payment_txn_id").alias("d_txn"),
         F.count_if(mismatch).alias("reason_mismatch"),
         F.count_if(out_of_span).alias("out_of_span"),
-        F.count_if(F.col("sku").isNull()).alias("unknown_product"),
         F.count_if(F.col("price").isNull()).alias("null_price"),
     )
+    # Lines are counted by product first, so a popular product is one row a task in the join.
+    sold = o.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    unknown = sold.join(skus, sold["product_id"] == skus["sku"], "left_anti")
     # Whole rows are compared by two 64-bit hashes (with their NULL positions), so the
     # distinct count shuffles 16 bytes per row instead of every column.
     h1, h2 = row_hashes(list(ORDER_COLUMNS))
     distinct_rows = o.select(h1.alias("_h1"), h2.alias("_h2")).distinct()
-    # Distinct-row count and late rows enter as scalar subqueries.
+    # Each kind of distinct values is counted by itself, so a task holds one kind of bare keys at a time.
+    # These counts, unknown products and late rows enter as scalar subqueries.
     r = row_rules.withColumns({
+        **{name: o.select(c).where(F.col(c).isNotNull()).distinct().select(F.count(F.lit(1))).scalar() for name, c in [("d_order", "order_id"), ("d_txn", "payment_txn_id")]},
+        "unknown_product": unknown.select(F.coalesce(F.sum("lines"), F.lit(0))).scalar(),
         "d_rows": distinct_rows.select(F.count(F.lit(1))).scalar(),
         "late_row": late_rows(o).select(F.count(F.lit(1))).scalar(),
     })

@@ -94,6 +94,12 @@ def test_approx_distinct_within_five_percent(spark, odd):
         t = truth[r.product_category] if isinstance(r.product_category, str) else truth[truth.index.isna()].iloc[0]
         assert abs(r.distinct_products - t) <= 0.05 * max(t, 1)
 
+def test_order_integrity_counts_each_kind_by_itself(spark, odd):
+    """No task holds several kinds of distinct values at once, nor the order lines of a popular product."""
+    plan = orders.check_order_integrity(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "LeftOuter" not in plan
+
+
 def test_check_order_integrity_has_eight_rules(spark, odd):
     got = {r.rule: r.violations for r in orders.check_order_integrity(spark, odd).collect()}
     assert len(got) == 8 and all(v >= 0 for v in got.values())

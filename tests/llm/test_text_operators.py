@@ -1,6 +1,7 @@
 """The training-text operators against plain Python on small made-up texts."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -201,6 +202,14 @@ def test_language_model_learns_from_every_text(spark, words):
     assert row.score > 0.5 * row.base_score
 
 
+def test_language_model_gives_up_what_it_sent(spark):
+    """Weights and words that tasks were sent leave no files behind when the lessons are over."""
+    folder = spark.sparkContext._temp_dir
+    before = set(os.listdir(folder))
+    recurrent_lm.train_language_model(spark.createDataFrame([("red fish " * 9,)], "text string"))
+    assert set(os.listdir(folder)) <= before
+
+
 def test_language_model_knows_rare_words_by_context(spark):
     """What follows a word is learned, also where over a thousand words are more frequent."""
     colour = lambda i: ("red", "blue")[i % 2]

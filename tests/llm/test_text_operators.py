@@ -202,12 +202,13 @@ def test_language_model_learns_from_every_text(spark, words):
     assert row.score > 0.5 * row.base_score
 
 
-def test_language_model_gives_up_what_it_sent(spark):
+def test_language_model_gives_up_what_it_sent(spark, monkeypatch):
     """Weights and words that tasks were sent leave no files behind when the lessons are over."""
-    folder = spark.sparkContext._temp_dir
-    before = set(os.listdir(folder))
+    context, sent = spark.sparkContext, []
+    send = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda value: sent.append(send(value)) or sent[-1])
     recurrent_lm.train_language_model(spark.createDataFrame([("red fish " * 9,)], "text string"))
-    assert set(os.listdir(folder)) <= before
+    assert sent and not any(os.path.exists(b._path) for b in sent)
 
 
 def test_language_model_knows_rare_words_by_context(spark):

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from kibble.functions.timeparts import ntz, seasonal_adjust
@@ -152,6 +153,15 @@ def test_dedup_prefers_fewest_faults_then_column_order(spark):
     assert got[3].qty == 70
 
 
+@pytest.mark.parametrize("most", [0, 1 << 21])
+def test_dedup_is_the_same_for_few_and_many_repeated_keys(spark, monkeypatch, most):
+    monkeypatch.setattr("kibble.operators.faults.MOST_REPEATED", most)
+    df = _orders(spark, [{"order_id": 1, "qty": 70}, {"order_id": 1, "qty": 2}, {"order_id": 2, "qty": 80}, {"order_id": None, "qty": 3}, {"order_id": None, "qty": 90}])
+    found = dedup_by_fewest_faults(df)
+    assert found.columns == df.columns
+    assert sorted((r.order_id or 0, r.qty) for r in found.collect()) == [(0, 3), (1, 2), (2, 80)]
+
+
 def test_repeat_chains(spark):
     d = [datetime(2024, 1, 1), datetime(2024, 1, 15), datetime(2024, 1, 29), datetime(2024, 3, 1),
          datetime(2024, 3, 15), datetime(2024, 5, 1), datetime(2024, 1, 2)]

@@ -22,6 +22,8 @@ SET_TILE = (4096, 2_000_000)
 BITMAP_TILE = (16384, 16_000_000)
 # Parts of sets that are worked on at once.
 CELLS = 2_000_000
+# Rows that every task can know by a hash.
+MOST_CHOSEN = 1 << 22
 
 
 def _band_bounds() -> np.ndarray:
@@ -264,6 +266,16 @@ def _tile_pairs(candidates: DataFrame, percent: int, limits: tuple[int, int]) ->
             .select(*[c for c in candidates.columns if c != "block"], "pairs"))
 
 
+def _only_chosen(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``rows`` without those that are not ``chosen``, so that few texts are shuffled to be joined.
+
+    Every task knows the chosen rows by one hash each. Where these are more than ``MOST_CHOSEN``, all rows stay."""
+    if chosen.count() > MOST_CHOSEN:
+        return rows
+    key = F.xxhash64("id", "text_key").alias("row_key")
+    return rows.select("*", key).join(F.broadcast(chosen.select(key)), "row_key", "left_semi").select(rows.columns)
+
+
 def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80,
                     bitmap_tile: tuple[int, int] = BITMAP_TILE, set_tile: tuple[int, int] = SET_TILE) -> DataFrame:
     """One row (id, n_shingles, component_id) for each row of ``docs``.
@@ -302,9 +314,9 @@ def jaccard_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     in_blocks = lambda nodes: classes.join(nodes.select(F.col("node").alias("signature"), F.col("component").alias("block")), "signature")
     similar = _links(_tile_pairs(in_blocks(blocks).select("signature", "n_shingles", "bitmap", "block"), percent, bitmap_tile), percent)
     candidates = in_blocks(connected_components(similar)).select("signature", "n_shingles", "first.*", "block")
-    # Written first, so that Spark knows its size and shuffles no texts while it is small enough to broadcast.
+    # Written first, as its rows are counted before they are joined.
     chosen = materialize(_tile_pairs(candidates, percent, set_tile).select("id", "text_key", "signature", "pairs"), spark, "candidate_sets").alias("c")
-    texts = rows.alias("r").join(chosen, F.expr("r.id <=> c.id AND r.text_key = c.text_key")).select("text", "signature", "pairs")
+    texts = _only_chosen(rows, chosen).alias("r").join(chosen, F.expr("r.id <=> c.id AND r.text_key = c.text_key")).select("text", "signature", "pairs")
     pair = "struct<block:long,low:struct<band:long,part:long>,high:struct<band:long,part:long>,tile:long>"
     sets = texts.mapInArrow(lambda batches: _read_sets(batches, words), f"signature long, pairs array<{pair}>, hashes array<long>")
     links = _links(sets, percent)

@@ -47,6 +47,15 @@ def test_suffix_array_sorts_suffixes(letters):
     assert suffix_array(np.array(letters, int)).tolist() == sorted(range(len(letters)), key=lambda i: letters[i:])
 
 
+def test_only_chosen_texts_are_left_to_join(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a", 5), (1, "b", 6), (2, "a", 5), (None, "c", 7), (3, None, 42)], "id long, text string, text_key long")
+    chosen = spark.createDataFrame([(1, 5), (None, 7)], "id long, text_key long")
+    left = jaccard_join._only_chosen(rows, chosen)
+    assert left.columns == rows.columns and set(map(tuple, left.collect())) == {(1, "a", 5), (None, "c", 7)}
+    monkeypatch.setattr(jaccard_join, "MOST_CHOSEN", 1)
+    assert jaccard_join._only_chosen(rows, chosen).count() == 5
+
+
 @pytest.mark.parametrize("size, percent, tiles", [(3, 90, {}), (5, 80, {}), (5, 40, {"bitmap_tile": (3, 200), "set_tile": (2, 150)})])
 def test_jaccard_classes_match_all_pairs(docs, odd_texts, size, percent, tiles):
     sets = []

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from kibble.functions.faults import fault_count, fault_flags
 from kibble.jobs import analytics, catalog, history, orders, synthesis
 from kibble.operators.recurrence import repeat_chains
-from kibble.session import checkpoint_root
 from kibble.sources.tables import ORDER_COLUMNS, read_table
 
 
@@ -104,7 +102,7 @@ def test_synthesis_repeats_and_follows_the_seed(spark, small):
     assert make(synthesis.CFG) == make(synthesis.CFG) != make(replace(synthesis.CFG, seed=2))
 
 
-def test_whole_lines_are_written_once(spark):
+def test_whole_lines_are_written_once(spark, monkeypatch, tmp_path):
     # Orders made up for the test: 600 customers of two countries, each with a category of its own.
     country = F.when(F.col("id") % 600 % 3 == 0, "USA").otherwise("Canada")
     made_up = spark.range(3000).select(
@@ -113,10 +111,9 @@ def test_whole_lines_are_written_once(spark):
         F.timestamp_add("HOUR", F.col("id").cast("int"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("datetime"), (F.col("id") % 5 + 1).alias("qty"),
         F.lit("Card").alias("payment_type"), F.lit("Y").alias("payment_txn_success"), F.lit("").alias("failure_reason"))
     names = spark.createDataFrame([("Ann",), ("Bo",)], "name string")
-    scratch = Path(checkpoint_root(spark), "kibble")
-    before = set(scratch.glob("*"))
+    monkeypatch.setattr("kibble.session.checkpoint_root", lambda spark: str(tmp_path))
     lines = synthesis.synthesize_like(made_up, names, 1.0, group_lines=500).collect()
-    written = [spark.read.parquet(str(p)) for p in set(scratch.glob("*")) - before]
+    written = [spark.read.parquet(str(p)) for p in tmp_path.glob("kibble/*")]
     assert sum(t.count() for t in written if "product_name" in t.schema.simpleString()) == len(lines) == 3000
     assert all(r.city == f"City of {r.country}" and r.product_category == f"for {r.country}" for r in lines)
     assert len({r.customer_id for r in lines}) == 600 and len({r.product_id for r in lines}) > 1500

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.llm.suffix_array import suffix_array
-from kibble.llm.textbytes import SpanHasher, Texts, texts_of, unused_name
+from kibble.llm.textbytes import CHUNK_BYTES, SpanHasher, Texts, texts_of, unused_name
 from kibble.session import materialize
 
 WINDOW = 200
@@ -59,15 +59,27 @@ def contexts(texts: Texts) -> tuple[np.ndarray, ...]:
             anchor[first] - begin)
 
 
+def _slices(texts: Texts, size: int) -> Iterator[tuple[int, Texts]]:
+    """Some texts as they are, or one long text in slices of ``size`` windows, with the place where
+    each begins. Neighbouring slices overlap, so that every window lies in exactly one."""
+    if len(texts) > 1 or len(texts.data) < size + WINDOW:
+        yield 0, texts
+        return
+    for start in range(0, len(texts.data) - WINDOW + 1, size):
+        data = texts.data[start : start + size + WINDOW - 1]
+        yield start, Texts(texts.first_row, data, np.array([0, len(data)]))
+
+
 def _list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in texts_of(batch.column("text")):
-            text, anchor, context, begin, length, at = contexts(texts)
-            rows = pa.array(text + texts.first_row)
-            yield pa.record_batch({
-                "id": batch.column("id").take(rows), "text_key": batch.column("text_key").take(rows), "anchor": pa.array(anchor),
-                "context": pa.array(context), "begin": pa.array(begin), "length": pa.array(length.astype(np.int32)),
-                "at": pa.array(at.astype(np.int32))})
+            for start, part in _slices(texts, CHUNK_BYTES):
+                text, anchor, context, begin, length, at = contexts(part)
+                rows = pa.array(text + part.first_row)
+                yield pa.record_batch({
+                    "id": batch.column("id").take(rows), "text_key": batch.column("text_key").take(rows), "anchor": pa.array(anchor),
+                    "context": pa.array(context), "begin": pa.array(begin + start), "length": pa.array(length.astype(np.int32)),
+                    "at": pa.array(at.astype(np.int32))})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -130,6 +132,21 @@ def test_large_groups_of_contexts_are_compared_between_parts(spark, monkeypatch)
     assert sum(r.n_removed > 0 for r in rows) > 100
 
 
+def test_contexts_of_a_long_text_take_little_memory():
+    """Every window of a long text is listed once, in memory that does not grow with the text."""
+    text = np.random.default_rng(4).integers(97, 123, 3_000_000).astype(np.uint8).tobytes().decode()
+    batch = pa.record_batch({"id": [1], "text_key": [2], "text": [text]})
+    windows = np.zeros(len(text) - 199, int)
+    tracemalloc.start()
+    for found in suffix_dedup._list_contexts(iter([batch])):
+        for begin, length in zip(found["begin"].to_pylist(), found["length"].to_pylist()):
+            windows[begin : begin + length - 199] += 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (windows == 1).all()
+    assert peak < 100e6
+
+
 def test_packing_loses_no_token(docs, odd_texts):
     encode = packing.Encoder(packing.rank_file())
     expected = Counter((i, encode(t or "") + b"\1\0\0\0") for i, t in odd_texts)

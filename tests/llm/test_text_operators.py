@@ -12,8 +12,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from kibble.llm import fingerprints, jaccard_join, language_id, license_scan, mixing, packing, recurrent_lm, suffix_dedup, toxicity
+from kibble.llm import fingerprints, jaccard_join, language_id, license_scan, mixing, packing, recurrent_lm, suffix_dedup, textbytes, toxicity
 from kibble.llm.embedding_join import near_vectors
 from kibble.llm.suffix_array import suffix_array
 
@@ -132,6 +133,11 @@ def test_large_groups_of_contexts_are_compared_between_parts(spark, monkeypatch)
     assert sum(r.n_removed > 0 for r in rows) > 100
 
 
+def test_functions_are_sent_without_kept_values():
+    assert len(textbytes.SpanHasher(np.zeros(9, np.uint8))(np.array([0]), np.array([9]))) == 1
+    assert len(cloudpickle.dumps(textbytes.SpanHasher)) < 100_000
+
+
 def test_contexts_of_a_long_text_take_little_memory():
     """Every window of a long text is listed once, in memory that does not grow with the text."""
     text = np.random.default_rng(4).integers(97, 123, 3_000_000).astype(np.uint8).tobytes().decode()
